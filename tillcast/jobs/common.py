@@ -11,8 +11,9 @@ from tillcast.operators.features import align_features
 from tillcast.operators.joins import with_scalars
 from tillcast.operators.outlook import daily_forecast, forecast_totals, peak_weeks, weekly_summary
 from tillcast.settings import STORE_DAY
-from tillcast.sources.csv_files import write_csv
+from tillcast.sources.csv_files import write_report
 from tillcast.sources.inputs import read_horizon, read_profiles, read_reports
+from tillcast.sources.result_tables import replace_result
 from tillcast.sources.scratch import checkpoint, materialize
 
 WEEKLY_MEASURES = ["total_sales", "avg_daily_sales", "min_daily", "max_daily"]
@@ -51,32 +52,30 @@ class ForecastInputs:
 
 @dataclass
 class Output:
-    """A job's output folder. Each result replaces its own subfolder and is kept as read back from it.
+    """A job's output folder, and its results as read back from there. A rerun replaces each of them.
 
-    ``reports`` are the small CSV results meant for people, ``tables`` the row-level Parquet ones.
+    ``reports`` are the small CSV files meant for people, ``tables`` the row-level Parquet results.
     """
 
     folder: str
     reports: dict[str, DataFrame] = field(default_factory=dict)
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
-    def report(self, name: str, df: DataFrame) -> DataFrame:
-        self.reports[name] = write_csv(df, f"{self.folder}/{name}")
+    def report(self, name: str, df: DataFrame, *order: str) -> DataFrame:
+        self.reports[name] = write_report(df, f"{self.folder}/{name}.csv", *order)
         return self.reports[name]
 
     def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
-        self.tables[name] = df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+        self.tables[name] = replace_result(df, f"{self.folder}/{name}", partition_by)
         return self.tables[name]
 
 
 def publish_forecast(output: Output, scored_horizon: DataFrame) -> DataFrame:
-    """Write a forecast per row, day and week, and its headline figures. Returns the weekly summary."""
+    """Write a forecast per row, day and week, and its headline figures. Returns the stored rows."""
     rows = output.table("horizon_predictions", scored_horizon.select("horizon_id", *STORE_DAY, "predicted"))
     daily = checkpoint(daily_forecast(rows))
     weekly = weekly_summary(daily)
-    output.report("daily_forecast", daily.select("trade_date", "predicted_sales", "week").orderBy("trade_date"))
-    output.report("weekly_summary", weekly.select("week", *WEEKLY_MEASURES).orderBy("week"))
+    output.report("daily_forecast", daily.select("trade_date", "predicted_sales", "week"), "trade_date")
+    output.report("weekly_summary", weekly.select("week", *WEEKLY_MEASURES), "week")
     output.report("outlook", with_scalars(forecast_totals(daily), peak_weeks(weekly)))
-    return weekly
+    return rows

@@ -29,7 +29,7 @@ def run_inspection(spark: SparkSession, locations: Locations, folder: str) -> Ou
         table = read_as_is(spark, path)
         output.report(f"{name}_preview", preview(table, preview_rows))
         overviews.append(table_overview(table).select(F.lit(name).alias("table_name"), "*"))
-    output.report("columns", reduce(DataFrame.unionByName, overviews).orderBy("table_name", "column_position"))
+    output.report("columns", reduce(DataFrame.unionByName, overviews), "table_name", "column_position")
     return output
 
 
@@ -39,11 +39,11 @@ def run_exploration(spark: SparkSession, history_path: str, folder: str, date_fo
     history = materialize(clean_history(reports).select(*STORE_DAY, "sales"))
     daily = holdout_split(daily_series(history), history.agg(F.max("trade_date")).first()[0])
 
-    output.report("cleaning_audit", cleaning_audit(reports).orderBy("outcome"))
-    daily = output.report("daily_sales", daily.orderBy("trade_date"))
-    output.report("training_series", series_frame(daily).orderBy("ds"))
-    output.report("monthly_profile", monthly_profile(history).orderBy("month"))
-    output.report("weekday_profile", weekday_profile(history).orderBy("dayofweek"))
+    output.report("cleaning_audit", cleaning_audit(reports), "outcome")
+    daily = output.report("daily_sales", daily, "trade_date")
+    output.report("training_series", series_frame(daily), "ds")
+    output.report("monthly_profile", monthly_profile(history), "month")
+    output.report("weekday_profile", weekday_profile(history), "dayofweek")
     return output
 
 
@@ -55,8 +55,8 @@ def run_feature_table(
     profiles = read_profiles(spark, stores_path)
     features = feature_table(clean_history(reports).select(*STORE_DAY, "sales"), profiles)
     leading = [*STORE_DAY, "sales", *store_measures(profiles)]
-    table = holdout_split(features, last_clean_date(reports)).select(*leading, "split", *features.drop(*leading).columns)
-    output.table("features", table, partition_by="split")
+    columns = [*leading, "split", *features.drop(*leading).columns]
+    output.table("features", holdout_split(features, last_clean_date(reports)).select(columns), partition_by="split")
     return output
 
 
@@ -73,5 +73,5 @@ def run_training_rows(
     kept = output.table("training_rows", rows.select(*STORE_DAY, "split", "sales", *features).dropna(subset=features))
     before = history.groupBy("split").agg(F.count("*").alias("rows_before"))
     after = kept.groupBy("split").agg(F.count("*").alias("rows_after"))
-    output.report("row_counts", before.join(after, "split", "left").fillna(0).orderBy("split"))
+    output.report("row_counts", before.join(after, "split", "left").fillna(0), "split")
     return output

@@ -15,9 +15,9 @@ def run_export(spark: SparkSession, forecasts_path: str, folder: str) -> Output:
     """Write every delivery of every model as a daily and a weekly CSV file."""
     forecasts, output = usable_forecasts(read_table(spark, forecasts_path, ISSUED_FORECASTS)), Output(folder)
     delivery = ["model_name", "issued_on"]
-    daily = output.report("daily_forecast", daily_forecast(forecasts, delivery).orderBy(*delivery, "trade_date"))
+    daily = output.report("daily_forecast", daily_forecast(forecasts, delivery), *delivery, "trade_date")
     weekly = weekly_summary(daily, delivery).select(*delivery, "week", *WEEKLY_MEASURES)
-    output.report("weekly_summary", weekly.orderBy(*delivery, "week"))
+    output.report("weekly_summary", weekly, *delivery, "week")
     return output
 
 

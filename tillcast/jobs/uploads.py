@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.uploads import parse_uploads, winning_changes
 from tillcast.settings import STORE_DAY
-from tillcast.sources import filesystem
+from tillcast.sources.result_tables import append_new
 from tillcast.sources.scratch import materialize
 from tillcast.sources.upsert_table import UpsertTable, by_period
 
@@ -26,15 +26,7 @@ def ingest_uploads(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     parsed = materialize(parse_uploads(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
     accepted = parsed.where(is_ok).select(*LINE, *STORE_DAY, "sales")
     rejected = parsed.where(~is_ok).select(*LINE, "file_name", "line_text", F.col("status").alias("reason"))
-    return _append_new(accepted, f"{folder}/accepted"), _append_new(rejected, f"{folder}/quarantine")
-
-
-def _append_new(rows: DataFrame, path: str) -> DataFrame:
-    reader = rows.sparkSession.read.schema(rows.schema)
-    if filesystem.exists(rows.sparkSession, path):
-        rows = rows.join(reader.parquet(path), LINE, "left_anti")
-    rows.write.mode("append").parquet(path)
-    return reader.parquet(path)
+    return append_new(accepted, f"{folder}/accepted", LINE), append_new(rejected, f"{folder}/quarantine", LINE)
 
 
 def merge_uploads(history: DataFrame, lines: DataFrame, folder: str) -> UpsertTable:

@@ -13,7 +13,7 @@ from tillcast.functions.numeric import finite_or_null, is_finite, varies
 from tillcast.functions.windows import complete_sum, past_sales_features, store_rows
 from tillcast.operators.periods import append_horizon
 from tillcast.operators.stores import with_store_measures
-from tillcast.settings import HORIZON_WEEKS, LAGS, ROLLING_WINDOWS, ROW_IDS, STORE_DAY
+from tillcast.settings import FLAGS, HORIZON_WEEKS, LAGS, ORDINARY_DAY, ROLLING_WINDOWS, ROW_IDS, STORE_DAY
 
 LOOKBACK_ROWS = max(*LAGS, *ROLLING_WINDOWS)
 
@@ -71,6 +71,16 @@ def select_features(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [name for name in numeric if name.lower() not in excluded]
 
 
+def flags_of(df: DataFrame) -> list[str]:
+    """The opening, promotion and school holiday flags that a table has."""
+    return [name for name in FLAGS if name in df.columns]
+
+
+def assume_ordinary_days(df: DataFrame) -> DataFrame:
+    """Take unknown flags to mean an open day without promotion or school holiday."""
+    return df.withColumns({name: F.coalesce(name, F.lit(ORDINARY_DAY[name])) for name in flags_of(df)})
+
+
 def align_features(history: DataFrame, horizon: DataFrame) -> DataFrame:
     """History without the columns that the horizon lacks, except the target: they would leak it."""
     return history.select([name for name in history.columns if name == "sales" or name in horizon.columns])

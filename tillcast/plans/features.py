@@ -126,8 +126,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ["is_open", "promo", "dayofweek", "floor_space", "competition_distance"]
     rows = stores.with_store_measures(tables.history("is_open", "promo"), tables.profiles).withColumns(calendar_parts())
     training, _ = periods.train_and_valid(rows, tables.last_date)
-    scaled = features.standard_scale(rows, features.fit_scaling(training, inputs))
-    return periods.holdout_split(scaled, tables.last_date).select(*STORE_DAY, "split", *[f"z_{name}" for name in inputs])
+    scaling = features.fit_scaling(training, inputs)
+    scaled = features.standard_scale(periods.holdout_split(rows, tables.last_date), scaling)
+    return scaled.select(*STORE_DAY, "split", *[f"z_{name}" for name in inputs])
 
 
 STANDARD_SCALE_SQL = f"""{DEFINITIONS_SQL}, inputs AS (

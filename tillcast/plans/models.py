@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models import arima, autoregression, forecasters, linear, multistep, neural, seasonal, trees
+from tillcast.models import arima, autoregression, designs, linear, multistep, neural, seasonal, trees
+from tillcast.operators.averages import StoreAverages
 from tillcast.operators.patterns import daily_totals
 from tillcast.operators.periods import append_horizon, holdout_split, train_and_valid
 from tillcast.operators.stores import with_holidays
@@ -16,64 +17,68 @@ from tillcast.sources.scratch import materialize
 SCORED = [*STORE_DAY, "sales", "predicted"]
 
 
-def _lag_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Complete training and validation rows with calendar, lag and rolling features, and their names."""
+def _lag_design(spark: SparkSession, data_dir: str) -> designs.LagDesign:
     tables = Tables(spark, data_dir)
-    design = forecasters.LagDesign.build(tables.history(*FLAGS), tables.profiles, tables.last_date)
-    return *design.split(), design.features
+    return designs.LagDesign.build(tables.history(*FLAGS), tables.profiles, tables.last_date)
 
 
-def _stopped_early(spark: SparkSession, data_dir: str, settings: trees.Boosting) -> DataFrame:
-    training, validation, features = _lag_rows(spark, data_dir)
-    model = trees.fit_boosted(training, features, settings, validation)
-    return model.predict(validation).select(*SCORED, F.lit(model.trees).alias("best_round"))
+def _stopped_early(design: designs.Design, settings: trees.Boosting) -> DataFrame:
+    model = design.fit(settings)
+    return model.predict(design.validation).select(*SCORED, F.lit(model.trees).alias("best_round"))
 
 
 def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predicted by depth-limited boosted trees, cut where its error stopped improving."""
-    return _stopped_early(spark, data_dir, trees.EARLY_STOPPING)
+    return _stopped_early(_lag_design(spark, data_dir), trees.EARLY_STOPPING)
 
 
 def boosted_leaf_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predicted by small boosted trees with a minimum leaf size, stopped the same way."""
-    return _stopped_early(spark, data_dir, trees.LEAF_LIMITED)
+    return _stopped_early(_lag_design(spark, data_dir), trees.LEAF_LIMITED)
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout error after every boosted tree, to judge over- and underfitting."""
-    training, validation, features = _lag_rows(spark, data_dir)
-    return trees.learning_curve(trees.fit_boosted(training, features, trees.STANDARD), training, validation)
+    design = _lag_design(spark, data_dir)
+    return trees.learning_curve(design.fit(trees.STANDARD), design.training, design.validation)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the early-stopped boosted model."""
-    training, validation, features = _lag_rows(spark, data_dir)
-    return trees.fit_boosted(training, features, trees.EARLY_STOPPING, validation).feature_importance(spark)
+    design = _lag_design(spark, data_dir)
+    return design.fit(trees.EARLY_STOPPING).feature_importance(spark)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predicted by a random forest on the lag features."""
-    training, validation, features = _lag_rows(spark, data_dir)
-    return trees.fit_forest(training, features).predict(validation).select(SCORED)
+    design = _lag_design(spark, data_dir)
+    return design.fit(trees.Forest()).predict(design.validation).select(SCORED)
 
 
 def lag_gap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predicted with true lags, with zero-filled lags and with store averages instead."""
     tables = Tables(spark, data_dir)
-    return forecasters.lag_gap_backtest(materialize(tables.history(*FLAGS)), tables.profiles, tables.last_date)
+    return designs.lag_gap_backtest(materialize(tables.history(*FLAGS)), tables.profiles, tables.last_date)
+
+
+def _with_training_averages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and validation rows, both with the store averages of the training period."""
+    tables = Tables(spark, data_dir)
+    training, validation = train_and_valid(materialize(tables.history(*FLAGS)), tables.last_date)
+    averages = StoreAverages.fit(training)
+    return averages.attach(training), averages.attach(validation)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predicted by least squares on flags, month and store averages."""
-    tables = Tables(spark, data_dir)
-    return linear.linear_regression(*train_and_valid(tables.history(*FLAGS), tables.last_date)).select(SCORED)
+    training, validation = _with_training_averages(spark, data_dir)
+    return linear.LinearBaseline.fit(training).predict(validation).select(SCORED)
 
 
 def neural_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predicted by a small neural network on flags, calendar and store averages."""
-    tables = Tables(spark, data_dir)
-    history = materialize(tables.history(*FLAGS))
-    return neural.neural_regression(*train_and_valid(history, tables.last_date)).select(SCORED)
+    training, validation = _with_training_averages(spark, data_dir)
+    return neural.Network.fit(training).predict(validation).select(SCORED)
 
 
 def seasonal_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +101,11 @@ def seasonal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.SeasonalModel.fit(history).components(history)
 
 
+def seasonal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six weeks ahead for every store by its seasonal model, with an 80% band."""
+    return seasonal.seasonal_intervals(materialize(Tables(spark, data_dir).history()))
+
+
 def seasonal_holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """History predicted by per-store seasonal models with monthly, holiday and promotion effects."""
     tables = Tables(spark, data_dir)

@@ -107,7 +107,8 @@ def growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROWTH_RATE_SQL = f"""{DEFINITIONS_SQL}, totals AS (
-    SELECT model_name, sum(predicted) AS forecast_4w, (SELECT sum(sales)::BIGINT FROM history WHERE age <= 28) AS actual_4w
+    SELECT model_name, sum(predicted) AS forecast_4w,
+           (SELECT sum(sales)::BIGINT FROM history WHERE age <= 28) AS actual_4w
     FROM outlook WHERE week <= 4 GROUP BY model_name
 ), bases AS (
     SELECT model_name, sum(sales) AS base
@@ -132,7 +133,8 @@ WITH delivery AS (
 ), counts AS (
     SELECT model_name, count(*) AS delivered,
            count(*) FILTER (trade_date IN (SELECT trade_date FROM horizon_days)) AS on_horizon_dates,
-           count(*) FILTER ((store_id, trade_date) NOT IN (SELECT store_id, trade_date FROM horizon_days)) AS unrequested,
+           count(*) FILTER ((store_id, trade_date) NOT IN (
+               SELECT store_id, trade_date FROM horizon_days)) AS unrequested,
            count(*) FILTER (isfinite(predicted) IS NOT TRUE) AS unusable,
            count(*) FILTER (isfinite(predicted) AND predicted < 0) AS negative,
            count(*) FILTER (isfinite(predicted) AND predicted > 0 AND (store_id, trade_date) IN (

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_ACTIONS = 6
+
 
 def build_session(app_name: str = "tillcast") -> SparkSession:
     """A session for the command line; master, memory and checkpoint folder come from the cluster."""
@@ -25,7 +27,7 @@ def task_count(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, so that one's tasks fill the other's pauses."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

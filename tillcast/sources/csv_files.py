@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillcast.sources import filesystem
+from tillcast.sources.scratch import scratch_folder
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -12,7 +15,7 @@ _DIALECT = {
 
 # An unquoted empty field always reads as null. Naming another null marker, a Unicode
 # noncharacter, stops Spark from reading a quoted empty string as null too.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = "\uffff"
 
 
 def read_csv(
@@ -33,6 +36,19 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder of headered CSV files, and return its rows as read back."""
-    df.write.options(**_DIALECT).mode("overwrite").csv(path)
+    """Write a table of any size to a new folder of headered CSV files, and return it as read back."""
+    df.write.options(**_DIALECT).csv(path)
     return read_csv(df.sparkSession, path, df.schema)
+
+
+def write_report(df: DataFrame, path: str, *order: str) -> DataFrame:
+    """Overwrite one headered CSV file with a summary, sorted by ``order``, and return it as read back.
+
+    A single task writes the file, so this is for results with a row per date, week or model.
+    """
+    spark, rows = df.sparkSession, df.repartition(1)
+    staging = f"{scratch_folder(spark)}/report"
+    (rows.sortWithinPartitions(*order) if order else rows).write.options(**_DIALECT).csv(staging)
+    (part,) = [name for name in filesystem.list_names(spark, staging) if name.endswith(".csv")]
+    filesystem.copy_file(spark, f"{staging}/{part}", path)
+    return read_csv(spark, path, df.schema)

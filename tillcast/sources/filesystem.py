@@ -57,6 +57,13 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the content of ``source``, creating it and its folder if need be."""
+    reader, origin = _locate(spark, source)
+    writer, destination = _locate(spark, target)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reader.open(origin), writer.create(destination), 65536, True)
+
+
 def create_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder that is removed when this application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

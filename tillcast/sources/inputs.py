@@ -115,11 +115,12 @@ def _read_input(
 
 def _convert(name: str, found: str, wanted: str, date_format: str | None) -> Column:
     value = F.col(name)
-    if found == "string" and wanted == "date":
-        return parse_dates(F.trim(value), date_format)
+    if wanted == "date" and not found.startswith("timestamp"):
+        return parse_dates(F.trim(value.cast("string")), date_format)
     if found == "string":
         return _or_fail(value.try_cast(wanted), value, name)
     if found in ("float", "double") or found.startswith("decimal"):
-        # Fractions are kept rather than cut to whole numbers, and NaN stands for a missing value.
-        return F.nanvl(value.cast("double"), F.lit(None))
+        # NaN stands for a missing value, and measures such as sales keep their fractions.
+        is_measure = wanted == "bigint" and not name.endswith("_id")
+        return F.nanvl(value.cast("double"), F.lit(None)).cast("double" if is_measure else wanted)
     return value.cast(wanted)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.operators.cleaning import has_store_day, latest_reports
 from tillcast.settings import STORE_DAY
+from tillcast.sources.result_tables import append_new
 from tillcast.sources.upsert_table import UpsertTable, by_period
 
 REPORT = [*STORE_DAY, "report_id", "sales", "customers"]
@@ -33,14 +34,16 @@ class ReportLedger:
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """A writer for a stream of reports, ready for a trigger and ``start``."""
-        return reports.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.apply)
+        writer = reports.select(REPORT).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Every step can be repeated, so a batch that was cut short is just replayed."""
         keyless = batch.where(~has_store_day())
-        keyless.write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
+        if not keyless.isEmpty():
+            append_new(keyless.distinct(), f"{self.folder}/quarantine", ["report_id"])
 
-        touched = self.latest.upsert(batch.where(has_store_day()).select(REPORT), _keep_latest)
+        touched = self.latest.upsert(batch.where(has_store_day()), _keep_latest)
         for view in self.views:
             periods = touched if view.table.exists() else self.latest.partitions()
             if periods:
