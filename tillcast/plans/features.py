@@ -204,7 +204,8 @@ FEATURE_CORRELATIONS_SQL = f"""{DEFINITIONS_SQL}, wide AS (
     FROM history LEFT JOIN profiles USING (store_id)
     WINDOW series AS (PARTITION BY store_id ORDER BY trade_date)
 ), tall AS (
-    FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (store_id, trade_date))))
+    FROM (FROM wide UNION ALL BY NAME SELECT 0 AS store_id, DATE 'infinity' AS trade_date)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (store_id, trade_date))))
 ), paired AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, isfinite(a.value + b.value) AS usable,
            if(usable, a.value, NULL) AS x, if(usable, b.value, NULL) AS y

@@ -21,7 +21,7 @@ INPUT_COLUMNS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {position} AS column_position,
            '{kind.removesuffix("_ntz")}' AS column_type, count(*) AS row_count, {len(schema)} AS column_count,
-           count(*) FILTER ({column} IS NULL {f"OR isnan({column})" if kind == "double" else ""}) AS missing,
+           count(*) FILTER ({column} IS NULL {f"OR {column}::TEXT = 'nan'" if kind == "double" else ""}) AS missing,
            round_even(100 * missing / nullif(row_count, 0), 2) AS missing_pct
     FROM {table}
     """

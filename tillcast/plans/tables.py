@@ -76,6 +76,7 @@ class Tables:
 
 
 # The same definitions in DuckDB SQL. Each statement of this package continues this WITH clause.
+# NaN is found by its text, because DuckDB answers isnan from Parquet statistics, which omit NaN.
 DEFINITIONS_SQL = """
 WITH latest AS (
     SELECT * FROM store_history WHERE store_id IS NOT NULL AND trade_date IS NOT NULL
@@ -85,7 +86,7 @@ WITH latest AS (
            CASE WHEN max(trade_date) OVER () - trade_date > 42 THEN 'train' ELSE 'valid' END AS split
     FROM latest WHERE sales >= 0
 ), profiles AS (
-    SELECT * REPLACE (CASE WHEN NOT isnan(competition_distance) THEN competition_distance END AS competition_distance)
+    SELECT * REPLACE (if(competition_distance::TEXT = 'nan', NULL, competition_distance) AS competition_distance)
     FROM store_profiles
 ), forecasts AS (
     SELECT DISTINCT * FROM issued_forecasts WHERE isfinite(predicted)
