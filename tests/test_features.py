@@ -52,7 +52,7 @@ def test_validation_sales_do_not_reach_the_averages_of_history_rows(spark, chain
 
 
 def test_features_are_chosen_by_type_and_aligned_with_the_horizon(spark):
-    history = spark.createDataFrame([], "Id int, store_id long, trade_date date, sales long, customers long, note string")
+    history = spark.createDataFrame([], "Id int, store_id int, trade_date date, sales int, customers int, note string")
     horizon = spark.createDataFrame([], "horizon_id long, store_id long, trade_date date, note string")
     assert features.select_features(history) == ["store_id", "customers"]
     assert features.align_features(history, horizon).columns == [*KEY, "sales", "note"]

@@ -35,7 +35,7 @@ def failing(df):
     [
         (["Store", "Date", "Sales"], ["store_id", "trade_date", "sales"]),
         (["Sale Date", "STORE NO", "Net.Sales", "StoreType"], ["trade_date", "store_id", "sales", "store_type"]),
-        (["store_type", "last_update", "store_id", "trade_date"], ["store_type", "last_update", "store_id", "trade_date"]),
+        (["store_type", "updated", "store_id", "trade_date"], ["store_type", "updated", "store_id", "trade_date"]),
     ],
 )
 def test_roles_are_found_by_name(spark, names, expected):

@@ -91,7 +91,8 @@ def test_a_correction_clears_an_alert_and_a_new_view_is_built_in_full(spark, odd
 
 
 def test_each_request_is_scored_once_across_restarts_and_resends(spark, odd_dir, tmp_path):
-    requests, rows = Inbox(spark, tmp_path / "inbox", "horizon_days", schemas.HORIZON_DAYS), odd_tables()["horizon_days"]
+    requests = Inbox(spark, tmp_path / "inbox", "horizon_days", schemas.HORIZON_DAYS)
+    rows = odd_tables()["horizon_days"]
     averages = StoreAverages.fit(Tables(spark, odd_dir).history())
     for files in ([rows[:50], rows[30:90]], [rows[:50], rows[80:]]):
         requests.deliver(*files)
