@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from tillcast.functions.text import csv_fields
+from tillcast.functions.text import csv_fields, csv_value
 from tillcast.jobs.uploads import ingest_uploads, merge_uploads
 from tillcast.plans.tables import Tables
 from tillcast.sources.versions import Versions
@@ -30,16 +30,19 @@ def fields_by_hand(line: str) -> list[str] | None:
     return None if state == "quoted" else [field.strip(" ") for field in fields]
 
 
+def fields_by_spark(spark, lines: list[str]) -> dict[str, list[str] | None]:
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    return dict(table.select("line", F.transform(csv_fields(F.col("line")), csv_value)).collect())
+
+
 def test_every_short_line_splits_as_it_does_by_hand(spark):
     lines = ["".join(characters) for length in range(7) for characters in product('a," \n', repeat=length)]
-    parsed = spark.createDataFrame([(line,) for line in lines], "line string").select("*", csv_fields(F.col("line")))
-    assert dict(parsed.collect()) == {line: fields_by_hand(line) for line in lines}
+    assert fields_by_spark(spark, lines) == {line: fields_by_hand(line) for line in lines}
 
 
 def test_very_long_lines_are_parsed_whole(spark):
     line = ",".join(['"' + 'x"",' * 100_000 + '"', *["1"] * 100_000])
-    (fields,) = spark.createDataFrame([(line,)], "line string").select(csv_fields(F.col("line"))).first()
-    assert fields == ['x",' * 100_000, *["1"] * 100_000]
+    assert fields_by_spark(spark, [line])[line] == ['x",' * 100_000, *["1"] * 100_000]
 
 
 def test_ingesting_again_adds_only_new_files(spark, odd_dir, tmp_path):

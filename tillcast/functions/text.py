@@ -9,18 +9,18 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def csv_fields(line: Column) -> Column:
-    """A record's fields, unquoted and then trimmed; null if the line is null or wrongly quoted."""
+    """A record's fields as written, quotes included; null if the line is null or wrongly quoted."""
     terminated = F.concat(line, F.lit(","))
-    raw_fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
         terminated.rlike(rf"\A(?:{_FIELD},)++\z"),
         F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
     )
-    return F.transform(raw_fields, lambda field: F.trim(_unquote(field)))
 
 
-def _unquote(field: Column) -> Column:
+def csv_value(field: Column) -> Column:
+    """One of ``csv_fields``, unquoted and then trimmed of spaces."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.trim(F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field))
 
 
 def parse_count(text: Column) -> Column:

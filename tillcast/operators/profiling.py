@@ -129,17 +129,18 @@ def active_stores_approx(reports: DataFrame, log2_entries: int = 14) -> DataFram
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson's correlation of every two columns, each over the rows where both are finite."""
-    pairs = list(combinations(sorted(columns), 2))
-    finite = df.select([finite_or_null(F.col(name).cast("double")).alias(name) for name in columns])
-    records = [{"pair": F.lit(index), "x": F.col(a), "y": F.col(b)} for index, (a, b) in enumerate(pairs)]
-    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
+    columns = sorted(columns)
+    rows = df.select(F.array(*[finite_or_null(F.col(name).cast("double")) for name in columns]).alias("values"))
+    # A blank row keeps every pair of columns in the result even when the table is empty.
+    blank = df.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("values"))
+    column_pairs = [{"a": F.lit(a), "b": F.lit(b)} for a, b in combinations(range(len(columns)), 2)]
+    a, b, names = F.col("a"), F.col("b"), F.lit(columns)
     x, y = F.col("x"), F.col("y")
-    observed = finite.select(one_row_each(records))
-    # A blank observation keeps each pair in the result even when the table is empty.
-    blanks = df.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
     return (
-        observed.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("pair")
+        rows.union(blank)
+        .select("values", one_row_each(column_pairs))
+        .withColumns({"x": F.col("values")[a], "y": F.col("values")[b]})
+        .groupBy(a, b)
         .agg(F.regr_count(x, y).alias("n"), pearson(x, y).alias("correlation"))
-        .select(names[0].alias("feature_a"), names[1].alias("feature_b"), "n", "correlation")
+        .select(names[a].alias("feature_a"), names[b].alias("feature_b"), "n", "correlation")
     )

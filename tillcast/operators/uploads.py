@@ -7,7 +7,7 @@ size is spread over as many tasks as its bytes call for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import csv_fields, parse_count, parse_iso_date
+from tillcast.functions.text import csv_fields, csv_value, parse_count, parse_iso_date
 from tillcast.operators.joins import lookup_join
 from tillcast.settings import STORE_DAY
 from tillcast.sources.roles import ROLE_MARKERS
@@ -25,7 +25,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_id", F.col("line_text").alias("header"), csv_fields(F.col("line_text")).alias("names"))
+        .select("file_id", F.col("line_text").alias("header"))
+        .withColumn("names", _computed_once(F.transform(csv_fields(F.col("header")), csv_value)))
         .where(F.col("names").isNotNull())
         .withColumn("width", F.size("names"))
         .withColumns({f"{role}_at": position(marker) for role, marker in ROLE_MARKERS.items()})
@@ -34,7 +35,12 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, header_facts: DataFrame, how: str) -> DataFrame:
     joined = lookup_join(lines.where(F.col("line_no") != 1), header_facts, ["file_id"], how)
-    return joined.withColumn("fields", csv_fields(F.col("line_text")))
+    return joined.withColumn("fields", _computed_once(csv_fields(F.col("line_text"))))
+
+
+def _computed_once(value: Column) -> Column:
+    """The value as a one-row generator. A later filter on it then reads it rather than repeating the work."""
+    return F.explode(F.array(value))
 
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
@@ -45,6 +51,7 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     """
     parsers = {"store_id": parse_count, "trade_date": parse_iso_date, "sales": parse_count}
     layouts = _headers(lines).select("file_id", "width", *[f"{role}_at" for role in parsers]).dropna()
+    values = [parse(csv_value(F.get("fields", f"{role}_at"))).alias(role) for role, parse in parsers.items()]
     status = (
         F.when(F.col("width").isNull(), "no_roles")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "malformed")
@@ -55,7 +62,8 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     )
     return (
         _data_lines(lines, layouts, "left")
-        .withColumns({role: parse(F.get("fields", f"{role}_at")) for role, parse in parsers.items()})
+        .withColumn("values", _computed_once(F.struct(*values)))
+        .select("*", "values.*")
         .withColumn("status", status)
         .withColumns({role: F.when(F.col("status") == "ok", F.col(role)) for role in parsers})
         .select(*lines.columns, "status", *parsers)
@@ -71,11 +79,11 @@ def schema_and_roles(lines: DataFrame) -> DataFrame:
         .when(value.rlike(r"\A-?[0-9]++(\.[0-9]++)?\z"), TYPES.index("double"))
         .otherwise(TYPES.index("string"))
     )
-    sound_fields = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     contents = (
         _data_lines(lines, headers.select("file_id", "header", "width"), "inner")
-        .where(F.col("line_text") != F.col("header"))
-        .select("file_id", F.posexplode(sound_fields).alias("position", "value"))
+        .where((F.col("line_text") != F.col("header")) & (F.array_size("fields") == F.col("width")))
+        .select("file_id", F.posexplode("fields").alias("position", "field"))
+        .withColumn("value", csv_value(F.col("field")))
         .where(value != "")
         .groupBy("file_id", "position")
         .agg(F.count("*").alias("filled"), F.max(narrowest_type).alias("type"))
