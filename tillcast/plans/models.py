@@ -46,7 +46,7 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the early-stopped boosted model."""
     design = _lag_design(spark, data_dir)
-    return design.fit(trees.EARLY_STOPPING).feature_importance(spark)
+    return trees.feature_importance(design.fit(trees.EARLY_STOPPING), design.training)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
