@@ -119,7 +119,11 @@ def test_appending_skips_stored_keys_and_ignores_a_stopped_attempt(spark, tmp_pa
     with pytest.raises(Exception, match="stopped"):
         append_new(failing(rows), root, ["trade_date"])
     append_new(rows, root, ["trade_date"])
-    assert tuples(append_new(rows, root, ["trade_date"])) == tuples(rows)
+    assert tuples(append_new(rows.where("false"), root, ["trade_date"])) == tuples(rows)
+
+    compacted = append_new(rows, root, ["trade_date"], max_folders=3)
+    assert tuples(compacted) == tuples(rows)
+    assert len({path.rpartition("/")[0] for path in compacted.inputFiles()}) == 1
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,8 @@ OPTIONS = {
     "stores": {"required": True, "help": "store profiles: a Parquet table or headered CSV"},
     "forecasts": {"required": True, "help": "Parquet table of issued forecasts"},
     "uploads": {"required": True, "help": "Parquet table of uploaded CSV lines"},
+    "name": {"required": True, "help": "module and function in tillcast.plans, such as patterns.holiday_effects"},
+    "data": {"required": True, "help": "folder that holds each of the six tables as <name>.parquet"},
     "model": {"required": True, "help": "folder of the saved model"},
     "output": {"required": True, "help": "folder for the results"},
     "origin": {"required": True, "nargs": "+", "type": dt.date.fromisoformat, "help": "last date to train on"},
@@ -134,6 +137,18 @@ def follow_requests(spark: SparkSession, args: Arguments) -> None:
     _run_stream(scoring_writer(requests, averages, args.output), args.every)
 
 
+def query(spark: SparkSession, args: Arguments) -> Output:
+    """Store the result of one ready-made query."""
+    module, _, name = args.name.rpartition(".")
+    try:
+        plan = pkgutil.resolve_name(f"tillcast.plans.{module}:{name}")
+    except (ImportError, AttributeError, ValueError) as error:
+        raise InputError(f"there is no query {args.name} in tillcast.plans") from error
+    output = Output(args.output)
+    output.table(name, plan(spark, args.data))
+    return output
+
+
 COMMANDS = {
     inspect: "history horizon stores output",
     explore: "history output date-format",
@@ -151,11 +166,12 @@ COMMANDS = {
     merge: "history uploads output date-format",
     follow_reports: "history stores forecasts output every",
     follow_requests: "history horizon output date-format every",
+    query: "name data output",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print its reports."""
+    """Run one job and print the first rows of its results."""
     parser = argparse.ArgumentParser(prog="tillcast", description="Sales analysis and demand forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for command, options in COMMANDS.items():
@@ -169,9 +185,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         output = args.command(build_session(), args)
     except InputError as error:
         parser.exit(1, f"tillcast: {error}\n")
-    for name, report in (output.reports if output else {}).items():
+    for name, result in (output.tables | output.reports if output else {}).items():
         print(name)
-        report.show(50)
+        result.show()
 
 
 def _locations(args: Arguments) -> Locations:

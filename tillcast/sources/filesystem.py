@@ -29,10 +29,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches at least one path."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the alphabetically last path that matches a glob pattern, if there is one."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

@@ -78,7 +78,7 @@ def _or_fail(parsed: Column, text: Column, kind: str) -> Column:
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
     name = path.rstrip("/").rpartition("/")[2].lower()
-    return ".csv" in name or filesystem.any_match(spark, f"{path}/*.csv*")
+    return ".csv" in name or filesystem.last_match(spark, f"{path}/*.csv*") is not None
 
 
 def _with_store(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ earlier versions is left to the storage's retention policy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources.versions import Versions
@@ -26,13 +27,22 @@ def replace_result(rows: DataFrame, root: str, partition_by: str | None = None)
     return _publish(versions, versions.latest()[0] + 1, rows, [], partition_by)
 
 
-def append_new(rows: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Add the rows whose key the table does not hold yet, and return the whole table."""
+def append_new(rows: DataFrame, root: str, keys: list[str], max_folders: int = 256) -> DataFrame:
+    """Add the rows whose key the table does not hold yet, and return the whole table.
+
+    Only stored rows in the range of the first key are compared, so ids that rise with time skip
+    older files. Once the table has ``max_folders`` folders, it is rewritten as one.
+    """
     versions = Versions(rows.sparkSession, root)
     number, manifest = versions.latest()
-    if number > 0:
-        rows = rows.join(read_result(versions.spark, root), keys, "left_anti").select(rows.columns)
-    return _publish(versions, number + 1, rows, manifest.get("folders", []))
+    if number == 0:
+        return _publish(versions, 1, rows, [])
+    stored = read_result(versions.spark, root)
+    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    new = rows.join(stored.where(F.col(keys[0]).between(low, high)), keys, "left_anti").select(rows.columns)
+    if len(manifest["folders"]) >= max_folders:
+        return _publish(versions, number + 1, new.unionByName(stored), [])
+    return _publish(versions, number + 1, new, manifest["folders"])
 
 
 def _publish(

@@ -17,10 +17,10 @@ class Versions:
 
     def latest(self) -> tuple[int, dict]:
         """Number and content of the newest manifest; 0 and an empty one before the first."""
-        names = [name for name in filesystem.list_names(self.spark, f"{self.root}/manifests") if name.endswith(".json")]
-        if not names:
+        name = filesystem.last_match(self.spark, f"{self.root}/manifests/*.json")
+        if name is None:
             return 0, {}
-        number = int(names[-1].removesuffix(".json"))
+        number = int(name.removesuffix(".json"))
         return number, filesystem.read_json(self.spark, self._manifest(number))
 
     def new_folder(self, number: int) -> str:
