@@ -131,6 +131,7 @@ def test_full_size_feature_importance(spark, sample_dir):
 
 
 @pytest.mark.full_size
-def test_full_size_lag_gap(spark, sample_dir):
-    totals = frame(models.lag_gap_backtest(spark, sample_dir)).sum(numeric_only=True)
+def test_full_size_lag_gap(spark, medium_dir):
+    totals = frame(models.lag_gap_backtest(spark, medium_dir)).sum(numeric_only=True)
+    assert totals.zero_filled < totals.true_lags
     assert (totals.true_lags, totals.horizon_safe) == pytest.approx((totals.sales, totals.sales), rel=0.1)

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The labels that reports use for weekdays and months.
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 SATURDAY = 5

@@ -70,9 +70,10 @@ class Output:
         return self.tables[name]
 
 
-def publish_forecast(output: Output, scored_horizon: DataFrame) -> DataFrame:
+def publish_forecast(output: Output, model_name: str, scored_horizon: DataFrame) -> DataFrame:
     """Write a forecast per row, day and week, and its headline figures. Returns the stored rows."""
-    rows = output.table("horizon_predictions", scored_horizon.select("horizon_id", *STORE_DAY, "predicted"))
+    columns = [F.lit(model_name).alias("model_name"), "horizon_id", *STORE_DAY, "predicted"]
+    rows = output.table("horizon_predictions", scored_horizon.select(columns))
     daily = checkpoint(daily_forecast(rows))
     weekly = weekly_summary(daily)
     output.report("daily_forecast", daily.select("trade_date", "predicted_sales", "week"), "trade_date")

@@ -2,7 +2,8 @@
 
 Spark closes each store's gaps, decides its differencing and computes the differenced series, all
 within one shuffle by store. A grouped function then picks the ARMA orders of that one series by
-AICc, estimating each candidate with the two regressions of Hannan and Rissanen (1982).
+AICc, estimating each candidate with the two regressions of Hannan and Rissanen (1982). Seasonal
+lags are added to the ordinary ones rather than multiplied with them, which keeps every fit linear.
 """
 
 from dataclasses import dataclass

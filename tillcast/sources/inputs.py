@@ -37,7 +37,7 @@ def read_reports(spark: SparkSession, path: str, date_format: str | None = None)
 def read_horizon(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
     """The store-days to predict. Rows without an id get one from their store and date."""
     horizon = _read_input(spark, path, schemas.HORIZON_DAYS, ["trade_date"], date_format)
-    horizon = _with_store(horizon)
+    horizon = _with_store(horizon).drop("sales")
     if "horizon_id" in horizon.columns:
         return horizon
     return horizon.withColumn("horizon_id", F.xxhash64(*STORE_DAY))

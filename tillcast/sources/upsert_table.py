@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import week_start
 from tillcast.sources import filesystem
@@ -18,6 +19,11 @@ def by_period(date: str = "trade_date") -> Column:
     return week_start(date, PERIOD_WEEKS)
 
 
+def in_periods(periods: list[str], date: str = "trade_date") -> Column:
+    """Whether a date lies in one of the ``by_period`` partitions. The lower bound lets a scan skip files."""
+    return (F.col(date) >= F.lit(min(periods)).cast("date")) & by_period(date).cast("string").isin(periods)
+
+
 def replacing(keys: list[str]) -> Merge:
     """A merge in which each change takes the place of the stored row with its key."""
     return lambda stored, changes: stored.join(changes, keys, "left_anti").unionByName(changes)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import week_start
 from tillcast.functions.metrics import error_metrics
+from tillcast.operators.evaluation import align_actuals
 from tillcast.operators.features import LOOKBACK_ROWS, latest_rows
 from tillcast.operators.ordering import rank_by
 from tillcast.operators.stores import with_area
-from tillcast.settings import ALERT_MAPE, LAGS, ROLLING_WINDOWS, STORE_DAY
-from tillcast.sources.upsert_table import UpsertTable, by_period
+from tillcast.settings import ALERT_MAPE, LAGS, ROLLING_WINDOWS
+from tillcast.sources.upsert_table import UpsertTable, by_period, in_periods
 from tillcast.streaming.ledger import ReportLedger
 
 
@@ -45,8 +46,8 @@ class MapeAlerts:
 
     def refresh(self, ledger: ReportLedger, periods: list[str]) -> None:
         alerts = (
-            self.forecasts.where(by_period().cast("string").isin(periods))
-            .join(ledger.history(periods).where(F.col("sales") != 0), STORE_DAY)
+            align_actuals(self.forecasts.where(in_periods(periods)), ledger.history(periods))
+            .where(F.col("sales") != 0)
             .groupBy("model_name", "store_id", week_start("trade_date").alias("week_start"))
             .agg(*error_metrics("mape"))
             .withColumn("alert", F.col("mape") > self.threshold)
@@ -71,7 +72,7 @@ class NextDayFeatures:
 
     def refresh(self, ledger: ReportLedger, periods: list[str]) -> None:
         stored = self.table.read()
-        kept = stored.select("store_id", F.inline("recent")).where(~by_period().cast("string").isin(periods))
+        kept = stored.select("store_id", F.inline("recent")).where(~in_periods(periods))
         candidates = kept.unionByName(ledger.history(periods))
 
         short = _left_short(stored, candidates)
