@@ -74,6 +74,7 @@ def test_a_table_without_stores_is_one_series(spark, csv_file):
         (inputs.read_reports, "Store,Date,Turnover\n1,2020-02-03,1\n", "lacks the columns"),
         (inputs.read_reports, "Store,Date,Sales\n1,2020-02-03,1\n1,2020-02-03,2\n", "without report ids"),
         (inputs.read_horizon, "Store,Date\n1,soon\n", "not a valid date: soon"),
+        (inputs.read_horizon, "Id,Store,Date\n1,1,2020-02-03\n1,2,2020-02-03\n", "repeated key in the horizon"),
         (inputs.read_profiles, "Store,Size\n1,5\n1,5\n", "repeated key in the store profiles"),
         (inputs.read_profiles, "Store,floor space,FloorSpace\n1,5,5\n", "differ only in spelling"),
     ],

@@ -4,13 +4,14 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillcast.functions.calendar import calendar_features, days_before
 from tillcast.functions.numeric import finite_or_null, is_finite, varies
 from tillcast.functions.windows import complete_sum, past_sales_features, store_rows
+from tillcast.operators.ordering import rank_by
 from tillcast.operators.periods import append_horizon
 from tillcast.operators.stores import with_store_measures
 from tillcast.settings import FLAGS, HORIZON_WEEKS, LAGS, ORDINARY_DAY, ROLLING_WINDOWS, ROW_IDS, STORE_DAY
@@ -33,16 +34,17 @@ def horizon_lag_features(history: DataFrame, horizon: DataFrame) -> DataFrame:
     Sales on the horizon are unknown, so the further ahead a row lies, the more of its features are
     zero-filled; ``zero_filled`` counts them.
     """
-    rows = append_horizon(_within_reach(history.select(*STORE_DAY, "sales"), horizon), horizon)
-    series = Window.partitionBy("store_id").orderBy("trade_date", F.asc_nulls_first("horizon_id"))
-    features = past_sales_features(series)
+    request = ["horizon_id", *STORE_DAY]
+    # Once a store-day is requested more often than a feature looks back, further requests see no
+    # sales and hide none. They can skip the window, and the join below gives them their zeros.
+    repeat = rank_by("horizon_id", within=STORE_DAY)
+    leading = horizon.select(*request, repeat.alias("repeat")).where(F.col("repeat") <= LOOKBACK_ROWS)
+    rows = append_horizon(_within_reach(history.select(*STORE_DAY, "sales"), horizon), leading)
+
+    features = past_sales_features(store_rows().orderBy("trade_date", F.asc_nulls_first("horizon_id")))
+    known = rows.withColumns(features).where(F.col("split") == "horizon").select(*request, *features)
     unknown = reduce(add, [F.col(name).isNull().cast("int") for name in features])
-    described = (
-        rows.withColumns(features)
-        .where(F.col("split") == "horizon")
-        .select(*horizon.columns, *features, unknown.alias("zero_filled"))
-    )
-    return fill_missing(described, features)
+    return fill_missing(horizon.join(known, request, "left").withColumn("zero_filled", unknown), features)
 
 
 def _within_reach(history: DataFrame, horizon: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def _within_reach(history: DataFrame, horizon: DataFrame) -> DataFrame:
 
 def latest_rows(history: DataFrame, rows: int) -> DataFrame:
     """Each store's last ``rows`` rows. Spark applies the cut before the shuffle as well as after it."""
-    age = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("trade_date")))
+    age = rank_by(F.desc("trade_date"), within=["store_id"])
     return history.withColumn("_age", age).where(F.col("_age") <= rows).drop("_age")
 
 

@@ -18,7 +18,7 @@ def sort_series(df: DataFrame, by_store: bool = False) -> DataFrame:
 
 
 def rank_by(*order: Column | str, within: Sequence[str] = ()) -> Column:
-    """Ranks from 1 for aggregated rows, such as weekdays, weeks or models."""
+    """Ranks from 1 within each group. Without groups, use it only on aggregated rows, such as models."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
 
 

@@ -35,12 +35,12 @@ def read_reports(spark: SparkSession, path: str, date_format: str | None = None)
 
 
 def read_horizon(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
-    """The store-days to predict. Rows without an id get one from their store and date."""
+    """The store-days to predict, each with a ``horizon_id`` of its own: the given one, or a hash of its key."""
     horizon = _read_input(spark, path, schemas.HORIZON_DAYS, ["trade_date"], date_format)
     horizon = _with_store(horizon).drop("sales")
     if "horizon_id" in horizon.columns:
-        return horizon
-    return horizon.withColumn("horizon_id", F.xxhash64(*STORE_DAY))
+        return require_unique(horizon, ["horizon_id"], "the horizon")
+    return require_unique(horizon, STORE_DAY, "a horizon without ids").withColumn("horizon_id", F.xxhash64(*STORE_DAY))
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
