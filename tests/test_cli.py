@@ -33,7 +33,6 @@ def run(spark, odd_dir):
         ("export", "forecasts", "daily_forecast.csv weekly_summary.csv"),
         ("advise", "history forecasts", "advice.csv"),
         ("ingest", "uploads", "accepted quarantine"),
-        ("merge", "history uploads", "data manifests"),
         ("follow-reports", "history stores forecasts", "latest_reports area_totals next_day_features mape_alerts"),
         ("follow-requests", "history horizon", "predictions checkpoint"),
     ],
@@ -69,6 +68,13 @@ def test_training_scoring_selecting_and_retraining(run, tmp_path, capsys):
     assert "run_mape" in capsys.readouterr().out
 
 
+def test_merged_history_feeds_the_next_retraining(run, spark, tmp_path):
+    run("merge", "history uploads", "--output", tmp_path / "merged")
+    run("retrain", "", "--history", tmp_path / "merged", "--output", tmp_path / "weekly", "--origin", "2020-12-13")
+    predictions = read_result(spark, str(tmp_path / "weekly" / "predictions"))
+    assert predictions.where("store_id = 1 AND trade_date = DATE '2020-12-19'").first().sales == 8
+
+
 def test_any_ready_made_query_can_be_stored(run, spark, odd_dir, tmp_path):
     run("query", "", "--name", "patterns.weekday_profile", "--data", odd_dir, "--output", tmp_path)
     assert read_result(spark, str(tmp_path / "weekday_profile")).count() == 7

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import series, tuples
 from tillcast.errors import InputError
+from tillcast.operators.profiling import preview
 from tillcast.sources import inputs, scratch
-from tillcast.sources.csv_files import write_csv, write_report
+from tillcast.sources.csv_files import read_csv, write_csv, write_report
 from tillcast.sources.result_tables import append_new, read_result, replace_result
 from tillcast.sources.roles import project_roles
 from tillcast.sources.upsert_table import UpsertTable, by_period, replacing
@@ -95,6 +96,22 @@ def test_csv_round_trip_is_exact(spark, tmp_path, write):
     assert stored.count() == stored.select("day").count() == len(rows)
 
 
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, csv_file):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        for note, is_split in [('"a ""b"", c"', True), ('"two\nlines"', False)]:
+            rows = read_csv(spark, csv_file("n,note\n" + f"1,{note}\n" * 500))
+            assert (rows.count(), rows.rdd.getNumPartitions() > 1) == (500, is_split)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_preview_can_be_made_repeatable(spark):
+    rows = spark.range(100).repartition(7)
+    assert preview(rows).count() == 5
+    assert tuples(preview(rows, 2, order_by=["id"])) == [(0,), (1,)]
+
+
 def test_a_report_is_one_sorted_file_that_a_rerun_overwrites(spark, tmp_path):
     path = tmp_path / "report.csv"
     write_report(spark.range(50), str(path))

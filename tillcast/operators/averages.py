@@ -38,11 +38,8 @@ class StoreAverages:
 
     @classmethod
     def fit(cls, history: DataFrame) -> "StoreAverages":
-        return cls.of(materialize(average_table(history)))
-
-    @classmethod
-    def of(cls, table: DataFrame) -> "StoreAverages":
-        """Averages from a stored ``average_table``."""
+        """Compute and store the averages of ``history``."""
+        table = materialize(average_table(history))
         overall = F.sum(F.col("mean") * F.col("days")) / F.sum("days")
         return cls(table, table.agg(overall).first()[0])
 

@@ -1,6 +1,7 @@
 """Headered CSV files in the RFC 4180 dialect."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import filesystem
@@ -19,16 +20,16 @@ _UNUSED_NULL_MARKER = "\uffff"
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Read a CSV file or folder, failing on a malformed record or on files whose headers differ.
 
-    Without a schema, types are inferred from all rows. A file that may hold line breaks inside
-    quotes has to be read by one task; pass ``multiline=False`` to let Spark split large files.
+    Without a schema, types are inferred from all rows. Line breaks inside quotes force Spark to
+    read each file in one task, so unless ``multiline`` settles it, a parallel scan looks for them.
     """
+    if multiline is None:
+        quotes = F.regexp_count("value", F.lit('"'))
+        multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
@@ -38,7 +39,7 @@ def read_csv(
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a table of any size to a new folder of headered CSV files, and return it as read back."""
     df.write.options(**_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    return read_csv(df.sparkSession, path, df.schema, multiline=True)
 
 
 def write_report(df: DataFrame, path: str, *order: str) -> DataFrame:
@@ -51,4 +52,4 @@ def write_report(df: DataFrame, path: str, *order: str) -> DataFrame:
     (rows.sortWithinPartitions(*order) if order else rows).write.options(**_DIALECT).csv(staging)
     (part,) = [name for name in filesystem.list_names(spark, staging) if name.endswith(".csv")]
     filesystem.copy_file(spark, f"{staging}/{part}", path)
-    return read_csv(spark, path, df.schema)
+    return read_csv(spark, path, df.schema, multiline=True)

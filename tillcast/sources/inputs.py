@@ -10,6 +10,7 @@ from tillcast.errors import InputError
 from tillcast.settings import STORE_DAY
 from tillcast.sources import filesystem, schemas
 from tillcast.sources.csv_files import read_csv
+from tillcast.sources.result_tables import is_result, read_result
 from tillcast.sources.roles import project_roles
 from tillcast.sources.scratch import materialize
 
@@ -20,8 +21,10 @@ def read_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFr
 
 
 def read_as_is(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder, or else a Parquet table, with its own names and types."""
-    return read_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path)
+    """A CSV file or folder, another job's result table or plain Parquet, with its own names and types."""
+    if _is_csv(spark, path):
+        return read_csv(spark, path)
+    return read_result(spark, path) if is_result(spark, path) else spark.read.parquet(path)
 
 
 def read_reports(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ A stopped write leaves the table as it was, and nothing is ever deleted: expirin
 earlier versions is left to the storage's retention policy.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,14 +13,27 @@ from pyspark.sql.types import StructType
 from tillcast.sources.versions import Versions
 
 
+def is_result(spark: SparkSession, root: str) -> bool:
+    """Whether a table has been published in the folder."""
+    return Versions(spark, root).latest()[0] > 0
+
+
 def read_result(spark: SparkSession, root: str) -> DataFrame:
-    """The current rows of a result table."""
+    """The current rows of a table that was replaced, appended to or upserted."""
     number, manifest = Versions(spark, root).latest()
     if number == 0:
         raise FileNotFoundError(f"no table has been published in {root}")
-    schema = StructType.fromJson(manifest["schema"])
-    paths = [f"{root}/{folder}" for folder in manifest["folders"]]
-    return spark.read.schema(schema).parquet(*paths).select(schema.names)
+    return read_folders(spark, root, StructType.fromJson(manifest["schema"]), manifest["folders"])
+
+
+def read_folders(spark: SparkSession, root: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    """The rows in some of a table's folders."""
+    return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)
+
+
+def table_manifest(schema: StructType, folders: Iterable[str]) -> dict:
+    """What a version of a table consists of: its schema, and its folders below the root."""
+    return {"schema": schema.jsonValue(), "folders": sorted(folders)}
 
 
 def replace_result(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
@@ -50,5 +65,5 @@ def _publish(
 ) -> DataFrame:
     folder = versions.new_folder(number)
     rows.write.parquet(f"{versions.root}/{folder}", partitionBy=partition_by)
-    versions.publish(number, {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]})
+    versions.publish(number, table_manifest(rows.schema, [*kept, folder]))
     return read_result(versions.spark, versions.root)

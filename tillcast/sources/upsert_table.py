@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.functions.calendar import week_start
 from tillcast.sources import filesystem
+from tillcast.sources.result_tables import is_result, read_folders, table_manifest
 from tillcast.sources.versions import Versions
 
 PERIOD_WEEKS = 4
@@ -40,58 +42,60 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column):
         self.spark = spark
         self.root = root
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.partition = partition.cast("string")
         self.versions = Versions(spark, root)
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
-        return self.versions.latest()[0] > 0
+        return is_result(self.spark, self.root)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self.versions.latest()[1])
+        return sorted(self._current()[1])
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        _, folders = self.versions.latest()
+        _, folders = self._current()
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self.root}/{folders[name]}/part={name}" for name in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return read_folders(self.spark, self.root, self.schema, [folders[name] for name in sorted(wanted)])
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions; other listed ``partitions`` become empty."""
-        number, folders = self.versions.latest()
-        folder = self.versions.new_folder(number + 1)
+        number, folders = self._current()
+        new = self.versions.new_folder(number + 1)
         placed = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        placed.write.partitionBy("part").parquet(f"{self.root}/{new}")
 
         for name in partitions:
             folders.pop(name, None)
-        self.versions.publish(number + 1, folders | dict.fromkeys(self._partitions_in(folder), folder))
+        folders |= _by_partition(self._children(new))
+        self.versions.publish(number + 1, table_manifest(self.schema, folders.values()))
 
     def upsert(self, changes: DataFrame, merge: Merge) -> list[str]:
         """Rewrite the partitions that ``changes`` touch as ``merge(stored, changes)``, and return them."""
-        touched = self.partitions_of(changes)
+        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
         if touched:
             self.replace(merge(self.read(touched), changes), touched)
         return touched
 
     def superseded_paths(self) -> list[str]:
         """Partition folders that newer ones have replaced, for a retention policy to expire."""
-        _, current = self.versions.latest()
-        folders = [f"data/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/data")]
+        _, current = self._current()
         return [
-            f"{self.root}/{folder}/part={name}"
-            for folder in folders
-            for name in self._partitions_in(folder)
+            f"{self.root}/{folder}"
+            for version in self._children("data")
+            for name, folder in _by_partition(self._children(version)).items()
             if folder < current.get(name, "")
         ]
 
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.root}/{folder}")
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+    def _current(self) -> tuple[int, dict[str, str]]:
+        number, manifest = self.versions.latest()
+        return number, _by_partition(manifest.get("folders", []))
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/{folder}")]
+
+
+def _by_partition(folders: Iterable[str]) -> dict[str, str]:
+    return {folder.partition("/part=")[2]: folder for folder in folders if "/part=" in folder}
