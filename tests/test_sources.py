@@ -12,7 +12,7 @@ from tillcast.sources import inputs, scratch
 from tillcast.sources.csv_files import read_csv, write_csv, write_report
 from tillcast.sources.result_tables import append_new, read_result, replace_result
 from tillcast.sources.roles import project_roles
-from tillcast.sources.upsert_table import UpsertTable, by_period, replacing
+from tillcast.sources.upsert_table import UpsertTable, replacing
 from tillcast.sources.versions import Versions
 
 
@@ -146,19 +146,20 @@ def test_appending_skips_stored_keys_and_ignores_a_stopped_attempt(spark, tmp_pa
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), "store_id bigint, trade_date date, sales bigint", by_period())
-    assert not stored.exists() and stored.read().isEmpty()
-    stored.replace(series(spark, {1: [1] * 120}))
-    return stored
+    """120 days of one store in weekly periods, opened anew without naming the period."""
+    schema = "store_id bigint, trade_date date, sales bigint"
+    created = UpsertTable(spark, str(tmp_path), schema, period_days=7)
+    assert created.read().isEmpty()
+    created.replace(series(spark, {1: [1] * 120}))
+    return UpsertTable(spark, str(tmp_path), schema)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def test_an_upsert_rewrites_only_the_period_it_touches(spark, table):
     before = set(table.read().inputFiles())
-    (touched,) = table.upsert(series(spark, {1: [5], 2: [7]}), replacing(["store_id", "trade_date"]))
-    assert tuples(table.read().groupBy("sales").count()) == [(1, 119), (5, 1), (7, 1)]
-    assert all(f"part={touched}" in path for path in before ^ set(table.read().inputFiles()))
-    (superseded,) = table.superseded_paths()
-    assert any(superseded in path for path in before) and superseded.endswith(touched)
+    assert table.upsert(series(spark, {1: [5], 2: [7]}), replacing(["store_id", "trade_date"])) == [dt.date(2020, 1, 6)]
+    assert tuples(read_result(spark, table.root).groupBy("sales").count()) == [(1, 119), (5, 1), (7, 1)]
+    (dropped,), (superseded,) = before - set(table.read().inputFiles()), table.superseded_paths()
+    assert superseded in dropped
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table):
@@ -168,9 +169,12 @@ def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table):
     assert tuples(table.read()) == before
 
 
-def test_partitions_can_be_emptied(table):
-    table.replace(table.read().where("false"), table.partitions())
-    assert table.exists() and table.read().isEmpty()
+def test_single_dates_or_the_whole_table_can_be_emptied(table):
+    nothing = table.read([])
+    table.replace(nothing, [dt.date(2020, 2, day) for day in range(1, 21)])
+    assert table.read().count() == 100
+    table.replace(nothing)
+    assert table.read().isEmpty()
 
 
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):

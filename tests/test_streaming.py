@@ -1,5 +1,7 @@
 """Stored tables do not depend on batch boundaries, arrival order, replays or restarts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -36,9 +38,9 @@ def inbox(spark, tmp_path):
 
 def test_batches_replays_and_a_crash_end_in_the_batch_result(spark, odd_dir, inbox, tmp_path, monkeypatch):
     tables, rows = Tables(spark, odd_dir), odd_reports()
-    totals = AreaTotals(tables.profiles, str(tmp_path / "totals"))
-    features = NextDayFeatures(spark, str(tmp_path / "features"))
-    alerts = MapeAlerts(tables.forecasts, str(tmp_path / "alerts"))
+    totals = AreaTotals(str(tmp_path / "totals"), tables.profiles)
+    features = NextDayFeatures(str(tmp_path / "features"))
+    alerts = MapeAlerts(str(tmp_path / "alerts"), tables.forecasts)
     ledger = ReportLedger(spark, str(tmp_path / "ledger"), totals, features, alerts)
     recent = [row for row in rows if row[2] is not None and row[2] > day(-6)]
     earlier = [row for row in rows if row not in recent]
@@ -53,21 +55,22 @@ def test_batches_replays_and_a_crash_end_in_the_batch_result(spark, odd_dir, inb
     catch_up(ledger.writer(inbox.stream))
 
     assert_same_rows(frame(ledger.latest.read()), run_sql(streams.LATEST_REPORTS_SQL, odd_dir))
-    assert_same_rows(frame(totals.read()), run_sql(streams.AREA_TOTALS_SQL, odd_dir))
-    assert_same_rows(frame(features.read()), run_sql(streams.NEXT_DAY_FEATURES_SQL, odd_dir))
-    assert_same_rows(frame(alerts.read()), run_sql(streams.MAPE_ALERTS_SQL, odd_dir))
+    assert_same_rows(frame(read_result(spark, totals.folder)), run_sql(streams.AREA_TOTALS_SQL, odd_dir))
+    stored_features = read_result(spark, features.folder).drop("recent")
+    assert_same_rows(frame(stored_features), run_sql(streams.NEXT_DAY_FEATURES_SQL, odd_dir))
+    assert_same_rows(frame(read_result(spark, alerts.folder)), run_sql(streams.MAPE_ALERTS_SQL, odd_dir))
     quarantined = frame(read_result(spark, f"{ledger.folder}/quarantine")).report_id
     assert sorted(quarantined) == sorted({row[0] for row in rows if None in row[1:3]})
 
 
 def test_withdrawals_move_older_rows_up_and_can_remove_a_store(spark, inbox, tmp_path):
-    features = NextDayFeatures(spark, str(tmp_path / "features"))
+    features = NextDayFeatures(str(tmp_path / "features"))
     ledger = ReportLedger(spark, str(tmp_path / "ledger"), features)
 
     def state_after(rows):
         inbox.deliver(rows)
         catch_up(ledger.writer(inbox.stream))
-        return {row.store_id: (row.lag_1, row.lag_28) for row in features.read().collect()}
+        return {row.store_id: (row.lag_1, row.lag_28) for row in read_result(spark, features.folder).collect()}
 
     weekly = [report(back, 1, day(-7 * back), back) for back in range(1, 61)]
     assert state_after([*weekly, report(100, 2, day(-7), 5)]) == {1: (1, 28), 2: (5, None)}
@@ -78,16 +81,16 @@ def test_withdrawals_move_older_rows_up_and_can_remove_a_store(spark, inbox, tmp
 
 def test_a_correction_clears_an_alert_and_a_new_view_is_built_in_full(spark, odd_dir, inbox, tmp_path):
     forecasts = spark.createDataFrame([(1, day(0), "m", day(-9), 100.0)], schemas.ddl(schemas.ISSUED_FORECASTS))
-    alerts, folder = MapeAlerts(forecasts, str(tmp_path / "alerts")), str(tmp_path / "ledger")
+    alerts, folder = MapeAlerts(str(tmp_path / "alerts"), forecasts), str(tmp_path / "ledger")
     inbox.deliver([report(1, 1, day(0), 50), report(2, 1, day(-300), 9)])
     catch_up(ReportLedger(spark, folder, alerts).writer(inbox.stream))
-    assert alerts.read().first().alert
+    assert read_result(spark, alerts.folder).first().alert
 
-    totals = AreaTotals(Tables(spark, odd_dir).profiles, str(tmp_path / "totals"))
-    inbox.deliver([report(3, 1, day(0), 95)])
+    totals = AreaTotals(str(tmp_path / "totals"), Tables(spark, odd_dir).profiles)
+    inbox.deliver([report(3, 1, day(0), 95), report(4, 1, dt.date.max, None)])
     catch_up(ReportLedger(spark, folder, alerts, totals).writer(inbox.stream))
-    assert not alerts.read().first().alert
-    assert sorted(frame(totals.read()).total_sales) == [9, 95]
+    assert not read_result(spark, alerts.folder).first().alert
+    assert sorted(frame(read_result(spark, totals.folder)).total_sales) == [9, 95]
 
 
 def test_each_request_is_scored_once_across_restarts_and_resends(spark, odd_dir, tmp_path):

@@ -18,6 +18,7 @@ from tillcast.operators.outlook import usable_forecasts
 from tillcast.session import build_session
 from tillcast.sources import schemas
 from tillcast.sources.inputs import read_profiles, read_reports, read_table
+from tillcast.sources.upsert_table import PERIOD_DAYS
 from tillcast.streaming.ledger import ReportLedger
 from tillcast.streaming.scoring import scoring_writer
 from tillcast.streaming.source import catch_up, read_stream
@@ -39,6 +40,7 @@ OPTIONS = {
     "date-format": {"help": "Spark pattern of dates that are not in ISO form, such as dd/MM/yyyy"},
     "forest": {"action": "store_true", "help": "fit a random forest instead of boosted trees"},
     "models": {"nargs": "+", "choices": model_selection.CANDIDATES, "default": list(model_selection.USUAL_CANDIDATES)},
+    "period-days": {"type": int, "default": PERIOD_DAYS, "help": "days per partition of a new table; 1 if very large"},
     "every": {"help": "keep running with this interval, such as '5 minutes'; otherwise stop once caught up"},
 }
 
@@ -114,7 +116,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert uploaded store-days into the stored clean history."""
     history = clean_history(read_reports(spark, args.history, args.date_format))
-    uploads.merge_uploads(history, read_table(spark, args.uploads, schemas.UPLOAD_LINES), args.output)
+    uploads.merge_uploads(history, read_table(spark, args.uploads, schemas.UPLOAD_LINES), args.output, args.period_days)
 
 
 def follow_reports(spark: SparkSession, args: Arguments) -> None:
@@ -123,9 +125,10 @@ def follow_reports(spark: SparkSession, args: Arguments) -> None:
     ledger = ReportLedger(
         spark,
         args.output,
-        AreaTotals(read_profiles(spark, args.stores), f"{args.output}/area_totals"),
-        NextDayFeatures(spark, f"{args.output}/next_day_features"),
-        MapeAlerts(forecasts, f"{args.output}/mape_alerts"),
+        AreaTotals(f"{args.output}/area_totals", read_profiles(spark, args.stores)),
+        NextDayFeatures(f"{args.output}/next_day_features"),
+        MapeAlerts(f"{args.output}/mape_alerts", forecasts),
+        period_days=args.period_days,
     )
     _run_stream(ledger.writer(read_stream(spark, args.history, schemas.STORE_HISTORY)), args.every)
 
@@ -163,8 +166,8 @@ COMMANDS = {
     export: "forecasts output",
     advise: "history forecasts output date-format",
     ingest: "uploads output",
-    merge: "history uploads output date-format",
-    follow_reports: "history stores forecasts output every",
+    merge: "history uploads output date-format period-days",
+    follow_reports: "history stores forecasts output period-days every",
     follow_requests: "history horizon output date-format every",
     query: "name data output",
 }

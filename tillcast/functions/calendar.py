@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,10 +70,18 @@ def days_before(date: dt.date | None, days: int) -> Column:
     return F.date_sub(F.lit(date).cast("date"), days)
 
 
-def week_start(date: Column | str, weeks: int = 1) -> Column:
-    """The Monday that opens the date's period, when time is cut into periods of whole weeks."""
-    days_since_a_monday = F.datediff(date, F.lit(dt.date(1970, 1, 5)))
-    return F.date_sub(date, F.pmod(days_since_a_monday, F.lit(7 * weeks)))
+def on_dates(column: str, dates: Collection[dt.date] | None) -> Column:
+    """Whether a date column holds one of ``dates``; None stands for all dates."""
+    if not dates:
+        return F.lit(dates is None)
+    # One SQL string is much quicker to build than thousands of literal columns.
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"{column} IN ({literals})")
+
+
+def week_start(date: Column | str) -> Column:
+    """The Monday of a date's calendar week."""
+    return F.date_sub(date, F.weekday(date))
 
 
 def week_of(day_number: Column) -> Column:

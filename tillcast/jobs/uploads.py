@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.uploads import parse_uploads, winning_changes
 from tillcast.settings import STORE_DAY
-from tillcast.sources.result_tables import append_new
+from tillcast.sources.result_tables import append_new, is_result
 from tillcast.sources.scratch import materialize
-from tillcast.sources.upsert_table import UpsertTable, by_period
+from tillcast.sources.upsert_table import PERIOD_DAYS, UpsertTable
 
 LINE = ["file_id", "line_no"]
 
@@ -29,14 +29,14 @@ def ingest_uploads(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     return append_new(accepted, f"{folder}/accepted", LINE), append_new(rejected, f"{folder}/quarantine", LINE)
 
 
-def merge_uploads(history: DataFrame, lines: DataFrame, folder: str) -> UpsertTable:
+def merge_uploads(history: DataFrame, lines: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> UpsertTable:
     """Upsert the accepted lines into the table in ``folder``, which starts as a copy of ``history``.
 
     A stored row remembers the line it came from and yields only to a later one, so files can be
     merged in any order and any number of times.
     """
-    table = UpsertTable(history.sparkSession, folder, MERGED_HISTORY, by_period())
-    if not table.exists():
+    table = UpsertTable(history.sparkSession, folder, MERGED_HISTORY, period_days=period_days)
+    if not is_result(history.sparkSession, folder):
         sales, no_line = F.col("sales").cast("bigint"), F.lit(None).cast("bigint")
         table.replace(_history_rows(history, sales, sales, no_line, no_line))
     table.upsert(materialize(winning_changes(parse_uploads(lines))), _apply_changes)

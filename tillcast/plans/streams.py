@@ -6,6 +6,7 @@ from tillcast.operators.averages import StoreAverages
 from tillcast.plans.tables import DEFINITIONS_SQL, Tables
 from tillcast.settings import LAGS, ROLLING_WINDOWS
 from tillcast.sources import schemas
+from tillcast.sources.result_tables import read_result
 from tillcast.sources.scratch import scratch_folder
 from tillcast.streaming.ledger import LedgerView, ReportLedger
 from tillcast.streaming.scoring import read_predictions, scoring_writer
@@ -19,6 +20,11 @@ def _follow_reports(tables: Tables, *views: LedgerView) -> ReportLedger:
     return ledger
 
 
+def _final_state(tables: Tables, view: LedgerView) -> DataFrame:
+    _follow_reports(tables, view)
+    return read_result(tables.spark, view.folder)
+
+
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day's latest report, kept current as reports, corrections and repeats stream in."""
     return _follow_reports(Tables(spark, data_dir)).latest.read()
@@ -32,9 +38,7 @@ SELECT store_id, trade_date, report_id, sales, customers, sales >= 0 IS TRUE AS
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per area, kept current while late reports and corrections revise them."""
     tables = Tables(spark, data_dir)
-    totals = AreaTotals(tables.profiles, scratch_folder(spark))
-    _follow_reports(tables, totals)
-    return totals.read()
+    return _final_state(tables, AreaTotals(scratch_folder(spark), tables.profiles))
 
 
 AREA_TOTALS_SQL = f"""{DEFINITIONS_SQL}
@@ -46,9 +50,7 @@ FROM history LEFT JOIN profiles USING (store_id) GROUP BY 1, 2
 
 def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's lag and rolling features, kept ready for its next prediction."""
-    features = NextDayFeatures(spark, scratch_folder(spark))
-    _follow_reports(Tables(spark, data_dir), features)
-    return features.read()
+    return _final_state(Tables(spark, data_dir), NextDayFeatures(scratch_folder(spark))).drop("recent")
 
 
 NEXT_DAY_FEATURES_SQL = f"""{DEFINITIONS_SQL}, stores AS (
@@ -65,9 +67,7 @@ FROM stores
 def stream_mape_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weekly MAPE per store as sales arrive, with an alert above 15%."""
     tables = Tables(spark, data_dir)
-    alerts = MapeAlerts(tables.forecasts, scratch_folder(spark))
-    _follow_reports(tables, alerts)
-    return alerts.read()
+    return _final_state(tables, MapeAlerts(scratch_folder(spark), tables.forecasts))
 
 
 MAPE_ALERTS_SQL = f"""{DEFINITIONS_SQL}

@@ -1,101 +1,98 @@
-"""A Parquet table that can be updated without a stop ever leaving it half-written."""
+"""A Parquet table that is updated date by date, without a stop ever leaving it half-written."""
 
-from collections.abc import Callable, Iterable
+import datetime as dt
+from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.calendar import week_start
+from tillcast.functions.calendar import on_dates
 from tillcast.sources import filesystem
-from tillcast.sources.result_tables import is_result, read_folders, table_manifest
+from tillcast.sources.result_tables import read_folders, table_manifest
 from tillcast.sources.versions import Versions
 
-PERIOD_WEEKS = 4
+PERIOD_DAYS = 28
+_EPOCH = dt.date(1970, 1, 1)
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def by_period(date: str = "trade_date") -> Column:
-    """Partitioning into periods of whole calendar weeks, so that no week spans two partitions."""
-    return week_start(date, PERIOD_WEEKS)
-
-
-def in_periods(periods: list[str], date: str = "trade_date") -> Column:
-    """Whether a date lies in one of the ``by_period`` partitions. The lower bound lets a scan skip files."""
-    return (F.col(date) >= F.lit(min(periods)).cast("date")) & by_period(date).cast("string").isin(periods)
-
-
 def replacing(keys: list[str]) -> Merge:
     """A merge in which each change takes the place of the stored row with its key."""
     return lambda stored, changes: stored.join(changes, keys, "left_anti").unionByName(changes)
 
 
 class UpsertTable:
-    """Partitioned Parquet with one writer, in which an update rewrites only the partitions it touches.
+    """Parquet with one writer, partitioned into periods of its ``date`` column.
 
-    An update writes its partitions to a new folder and then publishes a manifest that names the
-    current folder of every partition. Until then, readers and restarts see the table as it was.
-    ``partition`` must have few values, such as periods of the calendar.
+    An update writes the periods that it touches to a new folder, and then publishes a manifest that
+    names the current folder of every period. Until then, readers and restarts see the table as it
+    was. ``period_days`` is fixed when the table is created: the more rows a day has, the shorter it
+    should be, since an update copies the untouched days of a period.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, date: str = "trade_date", period_days: int = PERIOD_DAYS
+    ):
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema)
-        self.partition = partition.cast("string")
+        self.date = date
         self.versions = Versions(spark, root)
+        self.period_days = self.versions.latest()[1].get("period_days", period_days)
 
-    def exists(self) -> bool:
-        """Whether anything has been published yet."""
-        return is_result(self.spark, self.root)
-
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._current()[1])
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        _, folders = self._current()
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return read_folders(self.spark, self.root, self.schema, [folders[name] for name in sorted(wanted)])
+    def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
+        """The current rows of the given dates, or of all."""
+        return self._read_periods(dates).where(on_dates(self.date, dates))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Make ``rows`` the whole content of their partitions; other listed ``partitions`` become empty."""
+    def replace(self, rows: DataFrame, dates: Collection[dt.date] | None = None) -> None:
+        """Make ``rows``, which must fall on the given dates, their whole content; or that of the table."""
         number, folders = self._current()
         new = self.versions.new_folder(number + 1)
-        placed = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.root}/{new}")
-
-        for name in partitions:
-            folders.pop(name, None)
-        folders |= _by_partition(self._children(new))
-        self.versions.publish(number + 1, table_manifest(self.schema, folders.values()))
-
-    def upsert(self, changes: DataFrame, merge: Merge) -> list[str]:
-        """Rewrite the partitions that ``changes`` touch as ``merge(stored, changes)``, and return them."""
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        if touched:
-            self.replace(merge(self.read(touched), changes), touched)
-        return touched
+        (
+            rows.unionByName(self._read_periods(dates).where(~on_dates(self.date, dates)))
+            .withColumn("period", F.floor(F.unix_date(self.date) / self.period_days))
+            .hint("rebalance", "period")
+            .sortWithinPartitions("period", self.date)
+            .write.parquet(f"{self.root}/{new}", partitionBy="period")
+        )
+        kept = {period: folders[period] for period in folders.keys() - self._periods(dates, folders)}
+        manifest = table_manifest(self.schema, (kept | _by_period(self._children(new))).values())
+        self.versions.publish(number + 1, manifest | {"period_days": self.period_days})
+
+    def upsert(self, changes: DataFrame, merge: Merge) -> list[dt.date]:
+        """Replace the dates that ``changes`` touch by ``merge(stored, changes)``, and return them."""
+        dates = [row[0] for row in changes.select(self.date).distinct().collect()]
+        if dates:
+            self.replace(merge(self.read(dates), changes), dates)
+        return dates
 
     def superseded_paths(self) -> list[str]:
-        """Partition folders that newer ones have replaced, for a retention policy to expire."""
+        """Period folders that newer ones have replaced, for a retention policy to expire."""
         _, current = self._current()
         return [
             f"{self.root}/{folder}"
             for version in self._children("data")
-            for name, folder in _by_partition(self._children(version)).items()
-            if folder < current.get(name, "")
+            for period, folder in _by_period(self._children(version)).items()
+            if folder < current.get(period, "")
         ]
 
-    def _current(self) -> tuple[int, dict[str, str]]:
+    def _read_periods(self, dates: Collection[dt.date] | None) -> DataFrame:
+        _, folders = self._current()
+        wanted = sorted(folders.keys() & self._periods(dates, folders))
+        return read_folders(self.spark, self.root, self.schema, [folders[period] for period in wanted])
+
+    def _periods(self, dates: Collection[dt.date] | None, stored: Iterable[int]) -> set[int]:
+        return set(stored) if dates is None else {(date - _EPOCH).days // self.period_days for date in dates}
+
+    def _current(self) -> tuple[int, dict[int, str]]:
         number, manifest = self.versions.latest()
-        return number, _by_partition(manifest.get("folders", []))
+        return number, _by_period(manifest.get("folders", []))
 
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/{folder}")]
 
 
-def _by_partition(folders: Iterable[str]) -> dict[str, str]:
-    return {folder.partition("/part=")[2]: folder for folder in folders if "/part=" in folder}
+def _by_period(folders: Iterable[str]) -> dict[int, str]:
+    return {int(folder.partition("/period=")[2]): folder for folder in folders if "/period=" in folder}

@@ -1,10 +1,11 @@
 """The latest report of every store-day, kept current from a stream of reports.
 
 No report is ever too late, so no watermark could bound a streaming aggregate's state. The state is
-instead a stored table, of which each batch rewrites only the periods that it touches. Merging keeps
+instead a stored table, of which each batch merges only the dates that it touches. Merging keeps
 the highest report id, so replayed batches and any order of arrival give the same table.
 """
 
+import datetime as dt
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.operators.cleaning import has_store_day, latest_reports
 from tillcast.settings import STORE_DAY
-from tillcast.sources.result_tables import append_new
-from tillcast.sources.upsert_table import UpsertTable, by_period
+from tillcast.sources.result_tables import append_new, is_result
+from tillcast.sources.upsert_table import PERIOD_DAYS, UpsertTable
 
 REPORT = [*STORE_DAY, "report_id", "sales", "customers"]
 LEDGER = "store_id bigint, trade_date date, report_id bigint, sales bigint, customers bigint, usable boolean"
@@ -27,9 +28,9 @@ class ReportLedger:
     them. ``views`` are derived tables, refreshed after every batch; a new one is built in full.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *views: "LedgerView"):
+    def __init__(self, spark: SparkSession, folder: str, *views: "LedgerView", period_days: int = PERIOD_DAYS):
         self.folder = folder
-        self.latest = UpsertTable(spark, f"{folder}/latest_reports", LEDGER, by_period())
+        self.latest = UpsertTable(spark, f"{folder}/latest_reports", LEDGER, period_days=period_days)
         self.views = views
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
@@ -43,24 +44,25 @@ class ReportLedger:
         if not keyless.isEmpty():
             append_new(keyless.distinct(), f"{self.folder}/quarantine", ["report_id"])
 
-        touched = self.latest.upsert(batch.where(has_store_day()), _keep_latest)
+        dates = self.latest.upsert(batch.where(has_store_day()), _keep_latest)
         for view in self.views:
-            periods = touched if view.table.exists() else self.latest.partitions()
-            if periods:
-                view.refresh(self, periods)
+            if not is_result(batch.sparkSession, view.folder):
+                view.refresh(self, None)
+            elif dates:
+                view.refresh(self, dates)
 
-    def history(self, periods: list[str] | None = None) -> DataFrame:
-        """Clean history as it stands, in the given periods or in all."""
-        return self.latest.read(periods).where("usable").select(*STORE_DAY, "sales")
+    def history(self, dates: list[dt.date] | None = None) -> DataFrame:
+        """Clean history as it stands, on the given dates or on all."""
+        return self.latest.read(dates).where("usable").select(*STORE_DAY, "sales")
 
 
 class LedgerView(Protocol):
-    """A stored table that is derived from the ledger."""
+    """A table in ``folder`` that is derived from the ledger."""
 
-    table: UpsertTable
+    folder: str
 
-    def refresh(self, ledger: ReportLedger, periods: list[str]) -> None:
-        """Catch up with changes in the ledger's ``periods``; must be repeatable."""
+    def refresh(self, ledger: ReportLedger, dates: list[dt.date] | None) -> None:
+        """Catch up with changes on the given dates, or on all; must be repeatable."""
 
 
 def _keep_latest(stored: DataFrame, reports: DataFrame) -> DataFrame:

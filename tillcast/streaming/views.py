@@ -1,88 +1,89 @@
 """Tables that follow the report ledger: area totals, error alerts and next-day features."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import week_start
+from tillcast.functions.calendar import on_dates, week_start
 from tillcast.functions.metrics import error_metrics
 from tillcast.operators.evaluation import align_actuals
 from tillcast.operators.features import LOOKBACK_ROWS, latest_rows
 from tillcast.operators.ordering import rank_by
 from tillcast.operators.stores import with_area
 from tillcast.settings import ALERT_MAPE, LAGS, ROLLING_WINDOWS
-from tillcast.sources.upsert_table import UpsertTable, by_period, in_periods
+from tillcast.sources.result_tables import read_result, replace_result
+from tillcast.sources.upsert_table import UpsertTable
 from tillcast.streaming.ledger import ReportLedger
 
 
+@dataclass
 class AreaTotals:
-    """Stores and sales per area and date. Touched periods are summed anew, so corrections need no undo."""
+    """Stores and sales per area and date. Touched dates are summed anew, so corrections need no undo."""
 
-    def __init__(self, profiles: DataFrame, folder: str):
-        self.profiles = profiles
-        schema = "area_code string, trade_date date, stores bigint, total_sales bigint, sales_per_store double"
-        self.table = UpsertTable(profiles.sparkSession, folder, schema, by_period())
+    folder: str
+    profiles: DataFrame
 
-    def refresh(self, ledger: ReportLedger, periods: list[str]) -> None:
+    def refresh(self, ledger: ReportLedger, dates: list[dt.date] | None) -> None:
         totals = (
-            with_area(ledger.history(periods), self.profiles, default="unknown")
+            with_area(ledger.history(dates), self.profiles, default="unknown")
             .groupBy("area_code", "trade_date")
             .agg(F.count("*").alias("stores"), F.sum("sales").alias("total_sales"))
             .withColumn("sales_per_store", F.col("total_sales") / F.col("stores"))
         )
-        self.table.replace(totals, periods)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        UpsertTable(totals.sparkSession, self.folder, totals.schema.toDDL(), period_days=365).replace(totals, dates)
 
 
+@dataclass
 class MapeAlerts:
     """Each model's MAPE per store and calendar week, with an alert above ``threshold`` percent."""
 
-    def __init__(self, forecasts: DataFrame, folder: str, threshold: float = ALERT_MAPE):
-        self.forecasts = forecasts
-        self.threshold = threshold
-        schema = "model_name string, store_id bigint, week_start date, n bigint, mape double, alert boolean"
-        self.table = UpsertTable(forecasts.sparkSession, folder, schema, by_period("week_start"))
+    folder: str
+    forecasts: DataFrame
+    threshold: float = ALERT_MAPE
 
-    def refresh(self, ledger: ReportLedger, periods: list[str]) -> None:
+    def refresh(self, ledger: ReportLedger, dates: list[dt.date] | None) -> None:
+        mondays = days = None
+        if dates is not None:
+            mondays = {date - dt.timedelta(date.weekday()) for date in dates}
+            days = [day for monday in mondays for day in _week_from(monday)]
         alerts = (
-            align_actuals(self.forecasts.where(in_periods(periods)), ledger.history(periods))
+            align_actuals(self.forecasts.where(on_dates("trade_date", days)), ledger.history(days))
             .where(F.col("sales") != 0)
             .groupBy("model_name", "store_id", week_start("trade_date").alias("week_start"))
             .agg(*error_metrics("mape"))
             .withColumn("alert", F.col("mape") > self.threshold)
         )
-        self.table.replace(alerts, periods)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        UpsertTable(alerts.sparkSession, self.folder, alerts.schema.toDDL(), "week_start").replace(alerts, mondays)
 
 
+@dataclass
 class NextDayFeatures:
     """Every store's lag and rolling features for the day after its last clean one.
 
-    A stored row also keeps the store-days it was computed from. A batch is applied to those, and
-    the whole ledger is read only for a store whose window a withdrawal has left short.
+    A stored row also keeps the ``recent`` store-days that it was computed from. A batch is applied
+    to those, and the whole ledger is read only for stores whose window a withdrawal has left short.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        features = ", ".join(f"{name} {'bigint' if name.startswith('lag') else 'double'}" for name in _features())
-        schema = f"store_id bigint, last_date date, {features}, recent array<struct<trade_date date, sales bigint>>"
-        self.table = UpsertTable(spark, folder, schema, F.lit("all"))
+    folder: str
 
-    def refresh(self, ledger: ReportLedger, periods: list[str]) -> None:
-        stored = self.table.read()
-        kept = stored.select("store_id", F.inline("recent")).where(~in_periods(periods))
-        candidates = kept.unionByName(ledger.history(periods))
+    def refresh(self, ledger: ReportLedger, dates: list[dt.date] | None) -> None:
+        candidates = ledger.history(dates)
+        if dates is not None:
+            stored = read_result(candidates.sparkSession, self.folder)
+            untouched = stored.select("store_id", F.inline("recent")).where(~on_dates("trade_date", dates))
+            candidates = candidates.unionByName(untouched)
+            short = _left_short(stored, candidates)
+            if not short.isEmpty():
+                refilled = ledger.history().join(short, "store_id", "left_semi")
+                candidates = candidates.join(short, "store_id", "left_anti").unionByName(refilled)
+        replace_result(_summarize(latest_rows(candidates, LOOKBACK_ROWS)), self.folder)
 
-        short = _left_short(stored, candidates)
-        if not short.isEmpty():
-            refilled = ledger.history().join(short, "store_id", "left_semi")
-            candidates = candidates.join(short, "store_id", "left_anti").unionByName(refilled)
-        self.table.replace(_summarize(latest_rows(candidates, LOOKBACK_ROWS)), self.table.partitions())
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("recent")
+def _week_from(monday: dt.date) -> list[dt.date]:
+    """The dates of a week, which is cut short for a report that is misdated to the end of the calendar."""
+    return [monday + dt.timedelta(offset) for offset in range(min(7, (dt.date.max - monday).days + 1))]
 
 
 def _left_short(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -98,23 +99,16 @@ def _left_short(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
-    """Aggregates over a store's latest rows, whose ``age`` counts from 1 for the newest."""
+def _summarize(recent: DataFrame) -> DataFrame:
+    """One row of features per store from its latest rows."""
     age, sales = F.col("age"), F.col("sales")
-    features = {f"lag_{rows}": F.max(F.when(age == rows, sales)) for rows in LAGS}
+    features = [F.max(F.when(age == rows, sales)).alias(f"lag_{rows}") for rows in LAGS]
     for rows in ROLLING_WINDOWS:
-        features[f"rolling_mean_{rows}"] = F.avg(F.when(age <= rows, sales))
-        features[f"rolling_std_{rows}"] = F.stddev_samp(F.when(age <= rows, sales))
-    return features
-
-
-def _summarize(recent: DataFrame) -> DataFrame:
+        features.append(F.avg(F.when(age <= rows, sales)).alias(f"rolling_mean_{rows}"))
+        features.append(F.stddev_samp(F.when(age <= rows, sales)).alias(f"rolling_std_{rows}"))
+    kept = F.collect_list(F.struct("trade_date", "sales"))
     return (
         recent.withColumn("age", rank_by(F.desc("trade_date"), within=["store_id"]))
         .groupBy("store_id")
-        .agg(
-            F.max("trade_date").alias("last_date"),
-            *[value.alias(name) for name, value in _features().items()],
-            F.collect_list(F.struct("trade_date", "sales")).alias("recent"),
-        )
+        .agg(F.max("trade_date").alias("last_date"), *features, kept.alias("recent"))
     )
