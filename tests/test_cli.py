@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import clean_rows
 from tillcast.cli import main
@@ -75,6 +76,22 @@ def test_merged_history_feeds_the_next_retraining(run, spark, tmp_path):
     assert predictions.where("store_id = 1 AND trade_date = DATE '2020-12-19'").first().sales == 8
 
 
+def test_stores_may_have_text_codes_if_all_inputs_agree(run, spark, odd_dir, tmp_path, capsys):
+    coded = []
+    for name in ("history", "horizon", "stores"):
+        rows = spark.read.parquet(f"{odd_dir}/{INPUTS[name]}.parquet")
+        rows.withColumn("store_id", F.concat(F.lit("B"), "store_id")).write.parquet(str(tmp_path / name))
+        coded.append(f"--{name}={tmp_path / name}")
+    run("select-model", "", *coded, "--output", tmp_path, "--models", "seasonal", "linear")
+    run("retrain", "", coded[0], "--output", tmp_path, "--origin", "2020-12-13")
+    for table in ("horizon_predictions", "predictions"):
+        assert read_result(spark, str(tmp_path / table)).where("store_id = 'B1' AND predicted >= 0").count() > 0
+
+    with pytest.raises(SystemExit):
+        run("features", "stores", coded[0], "--output", tmp_path)
+    assert "numbers in one input but text in another" in capsys.readouterr().err
+
+
 def test_any_ready_made_query_can_be_stored(run, spark, odd_dir, tmp_path):
     run("query", "", "--name", "patterns.weekday_profile", "--data", odd_dir, "--output", tmp_path)
     assert read_result(spark, str(tmp_path / "weekday_profile")).count() == 7

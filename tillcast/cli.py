@@ -93,8 +93,9 @@ def score(spark: SparkSession, args: Arguments) -> Output:
 
 def retrain(spark: SparkSession, args: Arguments) -> Output:
     """Retrain at each origin that is not done yet, and predict the week after it."""
-    retraining = deployment.WeeklyRetraining(spark, args.output)
-    retraining.run(deployment.load_training_history(spark, args.history, args.date_format), *args.origin)
+    history = deployment.load_training_history(spark, args.history, args.date_format)
+    retraining = deployment.WeeklyRetraining(spark, args.output, schemas.store_id_type(history))
+    retraining.run(history, *args.origin)
     return Output(args.output, reports={"runs": retraining.log.read().orderBy("origin_date")})
 
 

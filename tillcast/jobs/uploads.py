@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.errors import InputError
 from tillcast.operators.uploads import parse_uploads, winning_changes
 from tillcast.settings import STORE_DAY
 from tillcast.sources.result_tables import append_new, is_result
@@ -35,9 +36,11 @@ def merge_uploads(history: DataFrame, lines: DataFrame, folder: str, period_days
     A stored row remembers the line it came from and yields only to a later one, so files can be
     merged in any order and any number of times.
     """
+    if {kind for _, kind in history.select("store_id", "sales").dtypes} != {"bigint"}:
+        raise InputError("uploads hold whole-number stores and sales, so the history must too")
     table = UpsertTable(history.sparkSession, folder, MERGED_HISTORY, period_days=period_days)
     if not is_result(history.sparkSession, folder):
-        sales, no_line = F.col("sales").cast("bigint"), F.lit(None).cast("bigint")
+        sales, no_line = F.col("sales"), F.lit(None).cast("bigint")
         table.replace(_history_rows(history, sales, sales, no_line, no_line))
     table.upsert(materialize(winning_changes(parse_uploads(lines))), _apply_changes)
     return table

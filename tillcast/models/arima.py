@@ -20,6 +20,7 @@ from tillcast.functions.windows import store_rows
 from tillcast.operators.series import fill_missing_days
 from tillcast.session import ship_with_tasks, task_count
 from tillcast.settings import HORIZON_DAYS, STORE_DAY
+from tillcast.sources.schemas import store_id_type
 
 ship_with_tasks(__name__)
 
@@ -33,7 +34,7 @@ OBSERVATIONS_PER_COEFFICIENT = 5
 SEASONAL_STRENGTH = 0.64
 
 _SCHEMA = (
-    "store_id bigint, last_date date, ar_order bigint, diff_order bigint, ma_order bigint, "
+    "store_id {store}, last_date date, ar_order bigint, diff_order bigint, ma_order bigint, "
     "seasonal_ar_order bigint, seasonal_diff_order bigint, seasonal_ma_order bigint, "
     "means array<double>, errors array<double>"
 )
@@ -47,7 +48,7 @@ def auto_arima_forecast(history: DataFrame, days: int = HORIZON_DAYS, level: flo
 
     by_store = history.select(*STORE_DAY, "sales").repartition(task_count(history.sparkSession), "store_id")
     series = differenced(fill_missing_days(by_store).select(*STORE_DAY, F.col("filled_sales").alias("sales")))
-    fitted = series.groupBy("store_id").applyInArrow(forecast_store, _SCHEMA)
+    fitted = series.groupBy("store_id").applyInArrow(forecast_store, _SCHEMA.format(store=store_id_type(history)))
 
     mean = F.col("mean")
     margin = NormalDist().inv_cdf((1 + level) / 2) * F.col("errors")[F.col("index")]

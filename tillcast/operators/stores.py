@@ -8,6 +8,7 @@ from tillcast.errors import InputError
 from tillcast.functions.text import normalized_label
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.ordering import with_position
+from tillcast.sources.schemas import store_id_type
 
 
 def enrich_stores(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -36,7 +37,9 @@ def _attributes(profiles: DataFrame) -> list[str]:
 
 
 def _attachable(profiles: DataFrame, rows: DataFrame) -> DataFrame:
-    """Profiles with NaN as null, once it is certain that they hide no column of ``rows``."""
+    """Profiles with NaN as null, once it is certain that they fit the stores of ``rows`` and hide no column."""
+    if (store_id_type(profiles) == "string") != (store_id_type(rows) == "string"):
+        raise InputError("store ids are numbers in one input but text in another")
     taken = {name.lower() for name in rows.columns}
     clashes = [name for name in _attributes(profiles) if name.lower() in taken]
     if clashes:

@@ -103,6 +103,9 @@ def _read_input(
     """
     df = require_columns(project_roles(read_as_is(spark, path), schema), required, path)
     differing = {name: kind for name, kind in df.dtypes if kind != schema.get(name, kind)}
+    if differing.get("store_id") == "string":
+        # Stores may have codes such as 'B12' instead of numbers.
+        del differing["store_id"]
     typed = df.withColumns(
         {name: _convert(name, kind, schema[name], date_format) for name, kind in differing.items()}
     )

@@ -1,5 +1,7 @@
 """Schemas of the six retail tables."""
 
+from pyspark.sql import DataFrame
+
 # Sales reports in order of arrival. A higher report_id replaces earlier reports of its store-day.
 STORE_HISTORY = {
     "report_id": "bigint",
@@ -61,6 +63,11 @@ def ddl(schema: dict[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
+def store_id_type(df: DataFrame) -> str:
+    """Whether a table's stores are numbered or have text codes, as a Spark type name."""
+    return df.schema["store_id"].dataType.simpleString()
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, whatever dots or spaces it holds."""
     return "`" + name.replace("`", "``") + "`"
