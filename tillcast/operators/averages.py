@@ -17,8 +17,11 @@ def average_table(history: DataFrame) -> DataFrame:
     def means_by(part: str, values: range) -> Column:
         return F.array(*[F.expr(f"avg(sales) FILTER (WHERE {part} = {value})") for value in values])
 
+    # With many partitions a store has about one row in each, so a partial aggregate would not shrink
+    # the shuffle but widen every row to twenty means. The narrow rows are gathered first instead.
     return (
-        history.withColumns({"dayofweek": F.weekday("trade_date"), "month": F.month("trade_date")})
+        history.repartition("store_id")
+        .withColumns({"dayofweek": F.weekday("trade_date"), "month": F.month("trade_date")})
         .groupBy("store_id")
         .agg(
             F.count("*").alias("days"),

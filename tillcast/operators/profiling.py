@@ -81,7 +81,7 @@ def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def store_quartiles_approx(reports: DataFrame, columns: list[str], accuracy: int = 1000) -> DataFrame:
+def store_quartiles_approx(reports: DataFrame, columns: list[str], accuracy: int = 250) -> DataFrame:
     """Each store's range and quartiles per column, with ranks off by at most n / ``accuracy``.
 
     The sketches are merged from partial ones, so a very large store is never sorted or gathered.
