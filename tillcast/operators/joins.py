@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ def split_hot_join(
     The broadcast holds at most ``hot_keys`` rows, and no shuffled key, null included, can hold more
     than one in ``hot_keys`` of the facts. Unlike a salt, this also spreads exact copies of a row.
     """
-    key = F.struct(*keys)
-    frequencies = facts.groupBy(key.alias("hot_key")).count()
+    key, hot_key = F.struct(*keys), f"hot_{uuid.uuid4().hex}"
+    frequencies = facts.groupBy(key.alias(hot_key)).count()
     hottest = F.broadcast(checkpoint(frequencies.orderBy(F.desc("count")).limit(hot_keys).drop("count")))
-    is_hot = key == F.col("hot_key")
+    is_hot = key == F.col(hot_key)
 
     hot_lookup = F.broadcast(lookup.join(hottest, is_hot, "left_semi"))
     hot = facts.join(hottest, is_hot, "left_semi").join(hot_lookup, keys, how)
