@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import distinct, lists, offsets_of, records, string_bytes, strings_from
-from tillcast.llm.frames import bound_arrow_batches, map_texts
+from tillcast.llm.frames import map_texts, prepare_workers
 from tillcast.llm.merge_trees import GAP, MergeRules
 
 # The split patterns of the two supported families: words with their leading space, and bare words.
@@ -134,7 +134,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
     """Add the ``decoded`` text, special tokens included. Null and unknown ids are skipped; no ids give ''."""
-    bound_arrow_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
     def bpe_decode(ids: pa.Array) -> pa.Array:

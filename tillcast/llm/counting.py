@@ -7,6 +7,7 @@ keys are summed before they are sent, so a hot key sends one row per block.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,30 +78,45 @@ class ShardedSum:
         return hashes[firsts], [column[firsts] for column in columns[: self.width]] + sums
 
     def _deal(self, hashes: np.ndarray, columns: Columns, span: int) -> pa.RecordBatch:
-        groups = narrow(hashes % self.shards // span)
-        order = np.argsort(columns[0])
-        order = order[np.argsort(groups[order], kind="stable")]
+        """One block per receiver. Its sorted first column becomes differences, and each byte plane is coded alone."""
+        groups = hashes % self.shards // span
+        order = _lexical_order(groups, columns[0])
+        groups, (leading, *others) = narrow(groups)[order], (column[order] for column in columns)
+        starts, steps = run_starts(groups), np.diff(leading, prepend=leading[:1])
+        steps[starts] = leading[starts]
+        columns = [narrow(steps), *others]
+        planes = [plane.copy() for column in columns for plane in column.view(np.uint8).reshape(-1, column.itemsize).T]
+
         compressor, sender, blocks = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId(), []
-        for rows in np.split(order, run_starts(groups[order]))[1:]:
-            first = int(groups[rows[0]]) * span
-            task = first + hash((sender, first)) % min(span, self.shards - first)
-            blocks.append({"task": task, **_pack([column[rows] for column in columns], compressor)})
+        for start, end in pairwise([*starts.tolist(), len(order)]):
+            stream, parts = compressor.compressobj(len(planes) * (end - start)), []
+            for plane in planes:
+                parts += [stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            first = int(groups[start]) * span
+            blocks.append(
+                {
+                    "task": first + hash((sender, first)) % min(span, self.shards - first),
+                    "widths": bytes(column.itemsize for column in columns),
+                    "block": b"".join([*parts, stream.flush()]),
+                }
+            )
         schema = pa.schema({"task": pa.int32(), "widths": pa.binary(), "block": pa.binary()})
         return pa.RecordBatch.from_pylist(blocks, schema)
 
 
-def _steps(ascending: np.ndarray) -> np.ndarray:
-    return narrow(np.diff(ascending, prepend=ascending.dtype.type(0)))
+def _lexical_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The order by two columns. Sorting both with the row number as one integer is far quicker, where they fit."""
+    major_bits, minor_bits = (int(column.max(initial=0)).bit_length() for column in (major, minor))
+    row_bits = len(major).bit_length()
+    if major_bits + minor_bits + row_bits > 64:
+        return np.lexsort((minor, narrow(major)))
+    packed = (major << minor_bits | minor) << row_bits | np.arange(len(major), dtype=np.uint64)
+    packed.sort()
+    return (packed & 2**row_bits - 1).view(np.int64)
 
 
-def _pack(columns: Columns, compressor: zstandard.ZstdCompressor) -> dict[str, bytes]:
-    """Store the sorted first column as differences, and give every byte plane its own entropy code."""
-    columns = [_steps(columns[0]), *map(narrow, columns[1:])]
-    stream, parts = compressor.compressobj(sum(column.nbytes for column in columns)), []
-    for column in columns:
-        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return {"widths": bytes(column.itemsize for column in columns), "block": b"".join([*parts, stream.flush()])}
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    return narrow(np.diff(ascending, prepend=ascending.dtype.type(0)))
 
 
 def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:

@@ -12,6 +12,8 @@ from tillcast.operators.joins import lookup_join
 
 BATCH_BYTES = 8 * 1024 * 1024
 BROADCAST_BYTES = 16 * 1024 * 1024
+# By default glibc returns every large array to the system, and each batch pays again to fault its pages in.
+ALLOCATOR = {"MALLOC_MMAP_MAX_": "0", "MALLOC_TRIM_THRESHOLD_": str(2**28), "ARROW_DEFAULT_MEMORY_POOL": "system"}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,11 +56,16 @@ def with_lookup(df: DataFrame, key: Column, lookup: DataFrame, name: str, how: s
     return lookup_join(df.withColumn(joint, key), lookup, [joint], how, BROADCAST_BYTES).drop(joint)
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Keep batches of long texts small in this session, unless its owner has chosen a size."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep batches of long texts small, and let Python workers reuse one batch's memory for the next.
+
+    This changes the session, but only in settings that its owner has left open.
+    """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, BATCH_BYTES)
+    for name, value in ALLOCATOR.items():
+        spark.sparkContext.environment.setdefault(name, value)
 
 
 def map_texts(
@@ -72,7 +79,7 @@ def map_texts(
 
     Only the text goes to Python, about ``max_bytes`` at most at a time, and nothing is shuffled.
     """
-    bound_arrow_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts, max_bytes)])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import group_sums, narrow, offsets_of, ranges, records, row_hashes, text_slices
 from tillcast.llm.counting import BLOCKS, Columns, ShardedSum
-from tillcast.llm.frames import BATCH_BYTES, bound_arrow_batches, map_texts, or_empty
+from tillcast.llm.frames import BATCH_BYTES, map_texts, or_empty, prepare_workers
 from tillcast.llm.hash_arrays import MappedTable, shard_exists, shard_path, value_counts, write_shard
 from tillcast.llm.words import Words
 from tillcast.session import task_count
@@ -68,7 +68,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
-    bound_arrow_batches(spark)
+    prepare_workers(spark)
     folder = folder or scratch_folder(spark)
     name = uuid.uuid4().hex
     tables = filesystem.qualified(spark, f"{folder}/{name}")
