@@ -10,7 +10,7 @@ from tillcast.errors import InputError
 from tillcast.operators.profiling import preview
 from tillcast.sources import inputs, scratch
 from tillcast.sources.csv_files import read_csv, write_csv, write_report
-from tillcast.sources.result_tables import append_new, read_result, replace_result
+from tillcast.sources.result_tables import append_new, read_result, replace_result, superseded_paths
 from tillcast.sources.roles import project_roles
 from tillcast.sources.upsert_table import UpsertTable, replacing
 from tillcast.sources.versions import Versions
@@ -45,7 +45,7 @@ def test_roles_are_found_by_name(spark, names, expected):
 
 def test_a_plain_csv_history_gets_standard_names_and_types(spark, csv_file):
     path = csv_file('Store,Date,Sales,Open,StateHoliday,Rain\n1,03/02/2020,5.5,1,"a,\nb",2\n1,04/02/2020,,,0,3\n')
-    reports = inputs.read_reports(spark, path, "dd/MM/yyyy")
+    reports = inputs.read_reports(spark, path, inputs.Layout("dd/MM/yyyy"))
     assert dict(reports.dtypes) == {
         "store_id": "bigint",
         "trade_date": "date",
@@ -62,10 +62,25 @@ def test_a_plain_csv_history_gets_standard_names_and_types(spark, csv_file):
 
 
 def test_a_table_without_stores_is_one_series(spark, csv_file):
-    horizon = inputs.read_horizon(spark, csv_file("Id,Date\n7,20200203\n"), "yyyyMMdd")
+    horizon = inputs.read_horizon(spark, csv_file("Id,Date\n7,20200203\n"), inputs.Layout("yyyyMMdd"))
     assert horizon.first().asDict() == {"horizon_id": 7, "trade_date": dt.date(2020, 2, 3), "store_id": 0}
 
 
+def test_an_unrecognised_store_column_stops_the_load_until_it_is_explained(spark, csv_file):
+    path = csv_file("report_id,Shop,Date,Sales\n1,7,2024-05-06,10\n2,8,2024-05-06,20\n3,9,2024-05-06,30\n")
+    with pytest.raises(InputError, match="without a store column"):
+        inputs.read_reports(spark, path)
+    named = inputs.read_reports(spark, path, inputs.Layout(columns={"store_id": "Shop"}))
+    assert tuples(named.select("store_id", "sales")) == [(7, 10), (8, 20), (9, 30)]
+    assert inputs.read_reports(spark, path, inputs.Layout(single_series=True)).where("store_id = 0").count() == 3
+
+
+@pytest.mark.parametrize(("text", "pattern"), [("01022024", "ddMMyyyy"), ("2024-02-01 00:00:00", None)])
+def test_dates_are_parsed_from_the_text_as_written(spark, csv_file, text, pattern):
+    reports = inputs.read_reports(spark, csv_file(f"Store,Date,Sales\n1,{text},5\n"), inputs.Layout(pattern))
+    assert reports.first().trade_date == dt.date(2024, 2, 1)
+
+
 # Deliberately faulty files, made up for the test.
 @pytest.mark.parametrize(
     ("read", "text", "complaint"),
@@ -74,6 +89,9 @@ def test_a_table_without_stores_is_one_series(spark, csv_file):
         (inputs.read_reports, "Store,Date,Sales\n1,2020-02-03,lots\n", "not a valid sales: lots"),
         (inputs.read_reports, "Store,Date,Turnover\n1,2020-02-03,1\n", "lacks the columns"),
         (inputs.read_reports, "Store,Date,Sales\n1,2020-02-03,1\n1,2020-02-03,2\n", "without report ids"),
+        (inputs.read_reports, "Store,Date,Sales\n1,2024-05-06 junk,1\n", "not a valid date: 2024-05-06 junk"),
+        (inputs.read_reports, "Store,Date,Sales\n1,2024-03,1\n", "not a valid date: 2024-03"),
+        (inputs.read_horizon, "Store,Date\n1,2024\n", "not a valid date: 2024"),
         (inputs.read_horizon, "Store,Date\n1,soon\n", "not a valid date: soon"),
         (inputs.read_horizon, "Id,Store,Date\n1,1,2020-02-03\n1,2,2020-02-03\n", "repeated key in the horizon"),
         (inputs.read_profiles, "Store,Size\n1,5\n1,5\n", "repeated key in the store profiles"),
@@ -88,7 +106,8 @@ def test_faulty_input_stops_the_load(spark, csv_file, read, text, complaint):
 @pytest.mark.parametrize("write", [write_csv, write_report])
 def test_csv_round_trip_is_exact(spark, tmp_path, write):
     texts = [None, "", " ", ' a "b", c ', "two\nlines", "cr\r\nlf\r", "back\\", '"', "null", "#1", "在庫", "007"]
-    numbers = [None, 0.1 + 0.2, -1e-300, 1e22, math.inf, -math.inf] * 2
+    texts.append("\uffff")
+    numbers = [None, 0.1 + 0.2, -1e-300, 1e22, math.inf, -math.inf] * 3
     rows = [(n, text, number, dt.date(2020, 2, 29)) for n, (text, number) in enumerate(zip(texts, numbers))]
     table = spark.createDataFrame(rows, "n int, text string, number double, day date")
     stored = write(table, str(tmp_path / "new" / "out.csv"))
@@ -106,6 +125,18 @@ def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, csv_file):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_one_file_with_line_breaks_does_not_unsplit_the_others(spark, tmp_path):
+    (tmp_path / "large [1].csv").write_text("n,note\n" + "1,plain\n" * 2000)
+    (tmp_path / "small 100%.csv").write_text('n,note\n2,"two\nlines"\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        rows = read_csv(spark, str(tmp_path))
+        assert tuples(rows.groupBy("note").count()) == [("plain", 2000), ("two\nlines", 1)]
+        assert rows.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_preview_can_be_made_repeatable(spark):
     rows = spark.range(100).repartition(7)
     assert preview(rows).count() == 5
@@ -154,14 +185,24 @@ def table(spark, tmp_path):
     return UpsertTable(spark, str(tmp_path), schema)
 
 
-def test_an_upsert_rewrites_only_the_period_it_touches(spark, table):
-    before = set(table.read().inputFiles())
-    assert table.upsert(series(spark, {1: [5], 2: [7]}), replacing(["store_id", "trade_date"])) == [dt.date(2020, 1, 6)]
-    assert tuples(read_result(spark, table.root).groupBy("sales").count()) == [(1, 119), (5, 1), (7, 1)]
-    (dropped,), (superseded,) = before - set(table.read().inputFiles()), table.superseded_paths()
+def test_an_upsert_writes_only_the_day_it_touches(spark, table):
+    for sales in (5, 6):
+        before, changes = set(table.read().inputFiles()), series(spark, {1: [sales], 2: [7]})
+        assert table.upsert(changes, replacing(["store_id", "trade_date"])) == [dt.date(2020, 1, 6)]
+        assert tuples(read_result(spark, table.root).groupBy("sales").count()) == [(1, 119), (sales, 1), (7, 1)]
+        assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 2
+    (dropped,), (superseded,) = before - set(table.read().inputFiles()), superseded_paths(spark, table.root)
     assert superseded in dropped
 
 
+def test_a_period_with_as_many_folders_as_days_is_compacted(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "store_id bigint, trade_date date, sales bigint", period_days=2)
+    for sales in ([1, 2], [3], [None, 4], [5]):
+        table.upsert(series(spark, {1: sales}, start=dt.date(1970, 1, 1)), replacing(["store_id", "trade_date"]))
+        assert len(table.versions.latest()[1]["folders"]) <= 2
+    assert [sales for *_, sales in tuples(table.read())] == [5, 4]
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     with pytest.raises(Exception, match="stopped"):

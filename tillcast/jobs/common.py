@@ -12,7 +12,7 @@ from tillcast.operators.joins import with_scalars
 from tillcast.operators.outlook import daily_forecast, forecast_totals, peak_weeks, weekly_summary
 from tillcast.settings import STORE_DAY
 from tillcast.sources.csv_files import write_report
-from tillcast.sources.inputs import read_horizon, read_profiles, read_reports
+from tillcast.sources.inputs import Layout, read_horizon, read_profiles, read_reports
 from tillcast.sources.result_tables import replace_result
 from tillcast.sources.scratch import checkpoint, materialize
 
@@ -21,15 +21,12 @@ WEEKLY_MEASURES = ["total_sales", "avg_daily_sales", "min_daily", "max_daily"]
 
 @dataclass(frozen=True)
 class Locations:
-    """Where the three inputs lie: each a Parquet table, or a headered CSV file or folder.
-
-    ``date_format`` is a Spark date pattern, needed only for dates that are not in ISO form.
-    """
+    """Where the three inputs lie: each a Parquet table, or a headered CSV file or folder."""
 
     history: str
     horizon: str
     stores: str
-    date_format: str | None = None
+    layout: Layout = Layout()
 
 
 @dataclass(frozen=True)
@@ -42,11 +39,13 @@ class ForecastInputs:
     last_date: dt.date | None
 
     @classmethod
-    def load(cls, spark: SparkSession, locations: Locations) -> "ForecastInputs":
-        profiles = read_profiles(spark, locations.stores)
-        horizon = read_horizon(spark, locations.horizon, locations.date_format)
-        reports = read_reports(spark, locations.history, locations.date_format)
-        history = materialize(align_features(clean_history(reports), horizon))
+    def load(cls, spark: SparkSession, locations: Locations, with_report_ids: bool = False) -> "ForecastInputs":
+        profiles = read_profiles(spark, locations.stores, locations.layout)
+        horizon = read_horizon(spark, locations.horizon, locations.layout)
+        reports = read_reports(spark, locations.history, locations.layout)
+        history = clean_history(reports)
+        columns = {*align_features(history, horizon).columns, *["report_id"] * with_report_ids}
+        history = materialize(history.select([name for name in history.columns if name in columns]))
         return cls(history, horizon, profiles, history.agg(F.max("trade_date")).first()[0])
 
 
@@ -70,9 +69,9 @@ class Output:
         return self.tables[name]
 
 
-def publish_forecast(output: Output, model_name: str, scored_horizon: DataFrame) -> DataFrame:
-    """Write a forecast per row, day and week, and its headline figures. Returns the stored rows."""
-    columns = [F.lit(model_name).alias("model_name"), "horizon_id", *STORE_DAY, "predicted"]
+def publish_forecast(output: Output, model_name: str, scored_horizon: DataFrame, *details: str) -> DataFrame:
+    """Write a forecast per row, with any ``details``, per day and week, and in total. Returns the stored rows."""
+    columns = [F.lit(model_name).alias("model_name"), "horizon_id", *STORE_DAY, "predicted", *details]
     rows = output.table("horizon_predictions", scored_horizon.select(columns))
     daily = checkpoint(daily_forecast(rows))
     weekly = weekly_summary(daily)

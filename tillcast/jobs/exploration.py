@@ -14,7 +14,7 @@ from tillcast.operators.periods import holdout_split, series_frame
 from tillcast.operators.profiling import preview, table_overview
 from tillcast.operators.stores import store_measures, with_store_measures
 from tillcast.settings import EXTENDED_LAGS, STORE_DAY
-from tillcast.sources.inputs import read_as_is, read_profiles, read_reports
+from tillcast.sources.inputs import Layout, read_as_is, read_profiles, read_reports
 from tillcast.sources.scratch import materialize
 
 
@@ -33,9 +33,9 @@ def run_inspection(spark: SparkSession, locations: Locations, folder: str) -> Ou
     return output
 
 
-def run_exploration(spark: SparkSession, history_path: str, folder: str, date_format: str | None = None) -> Output:
+def run_exploration(spark: SparkSession, history_path: str, folder: str, layout: Layout = Layout()) -> Output:
     """Clean the history, and write what was removed, the daily series and the seasonal profiles."""
-    reports, output = read_reports(spark, history_path, date_format), Output(folder)
+    reports, output = read_reports(spark, history_path, layout), Output(folder)
     history = materialize(clean_history(reports).select(*STORE_DAY, "sales"))
     daily = holdout_split(daily_series(history), history.agg(F.max("trade_date")).first()[0])
 
@@ -48,11 +48,11 @@ def run_exploration(spark: SparkSession, history_path: str, folder: str, date_fo
 
 
 def run_feature_table(
-    spark: SparkSession, history_path: str, stores_path: str, folder: str, date_format: str | None = None
+    spark: SparkSession, history_path: str, stores_path: str, folder: str, layout: Layout = Layout()
 ) -> Output:
     """Store every clean store-day with its features, partitioned so that either split reads alone."""
-    reports, output = read_reports(spark, history_path, date_format), Output(folder)
-    profiles = read_profiles(spark, stores_path)
+    reports, output = read_reports(spark, history_path, layout), Output(folder)
+    profiles = read_profiles(spark, stores_path, layout)
     features = feature_table(clean_history(reports).select(*STORE_DAY, "sales"), profiles)
     leading = [*STORE_DAY, "sales", *store_measures(profiles)]
     columns = [*leading, "split", *features.drop(*leading).columns]
@@ -61,13 +61,13 @@ def run_feature_table(
 
 
 def run_training_rows(
-    spark: SparkSession, history_path: str, stores_path: str, folder: str, date_format: str | None = None
+    spark: SparkSession, history_path: str, stores_path: str, folder: str, layout: Layout = Layout()
 ) -> Output:
     """Store the rows that have every numeric column and all ten lags, and report how many that leaves."""
-    reports, output = read_reports(spark, history_path, date_format), Output(folder)
+    reports, output = read_reports(spark, history_path, layout), Output(folder)
     history = holdout_split(clean_history(reports), last_clean_date(reports))
     lags = lag_features(store_rows(), EXTENDED_LAGS)
-    rows = with_store_measures(history.withColumns(lags), read_profiles(spark, stores_path))
+    rows = with_store_measures(history.withColumns(lags), read_profiles(spark, stores_path, layout))
     features = [*select_features(rows, exclude=["store_id", *lags]), *lags]
 
     kept = output.table("training_rows", rows.select(*STORE_DAY, "split", "sales", *features).dropna(subset=features))

@@ -7,7 +7,7 @@ from tillcast.operators.cleaning import clean_history, last_clean_date
 from tillcast.operators.evaluation import align_actuals, best_model, model_leaderboard
 from tillcast.operators.outlook import current_outlook, daily_forecast, usable_forecasts, weekly_summary
 from tillcast.operators.planning import recommendations
-from tillcast.sources.inputs import read_reports, read_table
+from tillcast.sources.inputs import Layout, read_reports, read_table
 from tillcast.sources.schemas import ISSUED_FORECASTS
 
 
@@ -22,10 +22,10 @@ def run_export(spark: SparkSession, forecasts_path: str, folder: str) -> Output:
 
 
 def run_advice(
-    spark: SparkSession, history_path: str, forecasts_path: str, folder: str, date_format: str | None = None
+    spark: SparkSession, history_path: str, forecasts_path: str, folder: str, layout: Layout = Layout()
 ) -> Output:
     """Find the model with the lowest RMSE so far, and write the advice that follows from its outlook."""
-    reports, output = read_reports(spark, history_path, date_format), Output(folder)
+    reports, output = read_reports(spark, history_path, layout), Output(folder)
     issued, history = read_table(spark, forecasts_path, ISSUED_FORECASTS), clean_history(reports)
     winner = best_model(model_leaderboard(align_actuals(usable_forecasts(issued), history)))
     output.report("advice", recommendations(winner, current_outlook(issued), history, last_clean_date(reports)))

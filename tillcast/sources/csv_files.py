@@ -1,12 +1,22 @@
 """Headered CSV files in the RFC 4180 dialect."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Collection
+from functools import reduce
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.errors import InputError
 from tillcast.sources import filesystem
 from tillcast.sources.scratch import scratch_folder
 
+ISO_DATE = r"\d{4}-\d{2}-\d{2}"
+ISO_TIME = r"[ T]([01]\d|2[0-3])(:[0-5]\d){1,2}(\.\d+)?"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -14,9 +24,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# An unquoted empty field always reads as null. Naming another null marker, a Unicode
-# noncharacter, stops Spark from reading a quoted empty string as null too.
-_UNUSED_NULL_MARKER = "\uffff"
+# The types that text can be inferred to have, narrowest first, and what it must look like for each.
+_INFERRED = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"(?i)[+-]?([\d.]+(e[+-]?\d+)?|inf|infinity|nan)",
+    "date": ISO_DATE,
+    "timestamp": f"{ISO_DATE}({ISO_TIME}(Z|[+-][0-9:]+)?)?",
+    "boolean": "(?i)true|false",
+}
 
 
 def read_csv(
@@ -24,16 +40,51 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder, failing on a malformed record or on files whose headers differ.
 
-    Without a schema, types are inferred from all rows. Line breaks inside quotes force Spark to
-    read each file in one task, so unless ``multiline`` settles it, a parallel scan looks for them.
+    Without a schema, every column is text; see ``infer_types``. Line breaks inside quotes force
+    Spark to read a file in one task, so unless ``multiline`` settles it, a parallel scan finds the
+    files that have them, and all others are still split.
     """
-    if multiline is None:
-        quotes = F.regexp_count("value", F.lit('"'))
-        multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, nullValue=_UNUSED_NULL_MARKER)
+
+    def read(paths: list[str], whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
+        # An unquoted empty field always reads as null. Naming a null marker that no text holds
+        # stops Spark from reading a quoted empty string as null too.
+        return reader.csv(paths) if schema is None else reader.csv(paths, schema=schema, nullValue=uuid.uuid4().hex)
+
+    groups = _files_by_line_breaks(spark, path) if multiline is None else {multiline: [path]}
+    parts = [read(paths, whole_files) for whole_files, paths in groups.items()]
+    if parts[0].columns != parts[-1].columns:
+        raise InputError(f"the files in {path} have different headers")
+    return reduce(DataFrame.union, parts)
+
+
+def infer_types(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Give each text column, but those to ``keep``, the narrowest type that fits all its values, in one pass."""
+    columns = enumerate(df.dtypes)
+    texts = {name: F.trim(df[index]) for index, (name, kind) in columns if kind == "string" and name not in keep}
+
+    def narrowest(text: Column) -> Column:
+        def fits(kind: str, shape: str) -> Column:
+            return F.bool_and(F.when(text != "", text.rlike(f"^(?:{shape})$") & text.try_cast(kind).isNotNull()))
+
+        return F.coalesce(*[F.when(fits(kind, shape), kind) for kind, shape in _INFERRED.items()])
+
+    kinds = df.agg(*map(narrowest, texts.values())).first() if texts else []
+    return df.withColumns({name: text.try_cast(kind) for (name, text), kind in zip(texts.items(), kinds) if kind})
+
+
+def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files in which a record spans lines, under True, and the others, under False."""
+    lines = spark.read.text(path)
+    open_quote = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    spanning = {urlparse(row[0]).path for row in open_quote.select("_metadata.file_path").distinct().collect()}
+    if not spanning:
+        return {False: [path]}
+    groups: dict[bool, list[str]] = {}
+    for uri in lines.inputFiles():
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+        groups.setdefault(urlparse(uri).path in spanning, []).append(literal)
+    return groups
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

@@ -65,10 +65,16 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give ``target`` the content of ``source``, creating it and its folder if need be."""
+    """Give ``target`` the content of ``source``. The copy is renamed into place, so a stop never cuts it short."""
+    hadoop = spark._jvm.org.apache.hadoop
     reader, origin = _locate(spark, source)
-    writer, destination = _locate(spark, target)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reader.open(origin), writer.create(destination), 65536, True)
+    writer, destination = _locate(spark, qualified(spark, target))
+    _, draft = _locate(spark, f"{destination.getParent()}/_draft-{uuid.uuid4().hex}")
+    hadoop.io.IOUtils.copyBytes(reader.open(origin), writer.create(draft), 65536, True)
+    options = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    options[0] = hadoop.fs.Options.Rename.OVERWRITE
+    files = hadoop.fs.FileContext.getFileContext(destination.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(draft, destination, options)
 
 
 def create_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -1,6 +1,7 @@
 """Job inputs from Parquet tables or headered CSV files, brought to the standard names and types."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,26 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError
 from tillcast.settings import STORE_DAY
 from tillcast.sources import filesystem, schemas
-from tillcast.sources.csv_files import read_csv
+from tillcast.sources.csv_files import ISO_DATE, ISO_TIME, infer_types, read_csv
 from tillcast.sources.result_tables import is_result, read_result
 from tillcast.sources.roles import project_roles
 from tillcast.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What the names and contents of input files do not tell.
+
+    ``date_format`` is a Spark date pattern for dates that are not in ISO form. ``columns`` gives the
+    header behind a standard name, such as ``{"store_id": "Shop"}``. ``single_series`` declares that
+    a history without a store column is one series, in which a later report corrects an earlier one.
+    """
+
+    date_format: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+    single_series: bool = False
+
+
 def read_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
     """A Parquet table that is known to have one of the standard schemas."""
     return spark.read.schema(schemas.ddl(schema)).parquet(path)
@@ -23,13 +38,20 @@ def read_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFr
 def read_as_is(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or folder, another job's result table or plain Parquet, with its own names and types."""
     if _is_csv(spark, path):
-        return read_csv(spark, path)
+        return infer_types(read_csv(spark, path))
     return read_result(spark, path) if is_result(spark, path) else spark.read.parquet(path)
 
 
-def read_reports(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
-    """Sales reports. Without a ``report_id`` to tell the latest, they must not contradict each other."""
-    reports = _read_input(spark, path, schemas.STORE_HISTORY, ["trade_date", "sales"], date_format)
+def read_reports(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
+    """Sales reports. Without a ``report_id`` to tell the latest, they must not contradict each other.
+
+    Without a store column, differing rows of one date could be different stores, so they stop the
+    job unless the layout declares a single series.
+    """
+    reports = _read_input(spark, path, schemas.STORE_HISTORY, ["trade_date", "sales"], layout)
+    if "store_id" not in reports.columns and not layout.single_series:
+        advice = "a history without a store column (name that column, or declare a single series)"
+        require_unique(reports.drop("report_id").distinct(), ["trade_date"], advice)
     reports = _with_store(reports)
     if "report_id" in reports.columns:
         return reports
@@ -37,18 +59,18 @@ def read_reports(spark: SparkSession, path: str, date_format: str | None = None)
     return reports.withColumn("report_id", F.lit(0).cast("bigint"))
 
 
-def read_horizon(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+def read_horizon(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
     """The store-days to predict, each with a ``horizon_id`` of its own: the given one, or a hash of its key."""
-    horizon = _read_input(spark, path, schemas.HORIZON_DAYS, ["trade_date"], date_format)
+    horizon = _read_input(spark, path, schemas.HORIZON_DAYS, ["trade_date"], layout)
     horizon = _with_store(horizon).drop("sales")
     if "horizon_id" in horizon.columns:
         return require_unique(horizon, ["horizon_id"], "the horizon")
     return require_unique(horizon, STORE_DAY, "a horizon without ids").withColumn("horizon_id", F.xxhash64(*STORE_DAY))
 
 
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+def read_profiles(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
     """Store master data, checked to have one row per store."""
-    profiles = _read_input(spark, path, schemas.STORE_PROFILES, ["store_id"])
+    profiles = _read_input(spark, path, schemas.STORE_PROFILES, ["store_id"], layout)
     return require_unique(profiles, ["store_id"], "the store profiles")
 
 
@@ -70,8 +92,10 @@ def require_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
 
 
 def parse_dates(text: Column, date_format: str | None = None) -> Column:
-    """Text as a date, in ISO form unless a pattern is given. Unparsable text fails the job."""
-    return _or_fail(F.try_to_date(text, date_format), text, "date")
+    """Text as a date by a pattern, or else in full ISO form with an optional time. Anything else fails the job."""
+    if date_format is not None:
+        return _or_fail(F.try_to_date(text, date_format), text, "date")
+    return _or_fail(F.when(text.rlike(rf"^{ISO_DATE}({ISO_TIME})?\z"), text.try_cast("date")), text, "date")
 
 
 def _or_fail(parsed: Column, text: Column, kind: str) -> Column:
@@ -90,27 +114,32 @@ def _with_store(df: DataFrame) -> DataFrame:
 
 
 def _read_input(
-    spark: SparkSession,
-    path: str,
-    schema: dict[str, str],
-    required: list[str],
-    date_format: str | None = None,
+    spark: SparkSession, path: str, schema: dict[str, str], required: list[str], layout: Layout
 ) -> DataFrame:
-    """Read, rename and type an input; columns beyond the schema keep the types they came with.
+    """Read, rename and type an input; columns beyond the schema keep their types, or get inferred ones.
 
-    Text is parsed once into Parquet. Bad values then stop the job before it does any work, and
-    later passes get column pruning and filter pushdown.
+    CSV text is parsed once, into Parquet, with dates taken from the text as it was written. Bad
+    values then stop the job before it does any work, and later passes get pruning and pushdown.
     """
-    df = require_columns(project_roles(read_as_is(spark, path), schema), required, path)
+    is_csv = _is_csv(spark, path)
+    df = read_csv(spark, path) if is_csv else read_as_is(spark, path)
+    df = require_columns(project_roles(df, schema, layout.columns), required, path)
+    if is_csv:
+        times = [name for name in df.columns if schema.get(name, "").startswith(("date", "timestamp"))]
+        dated = df.withColumns({name: _convert(name, "string", schema[name], layout.date_format) for name in times})
+        df = infer_types(_store(dated, path), keep=[name for name, kind in schema.items() if kind == "string"])
+
     differing = {name: kind for name, kind in df.dtypes if kind != schema.get(name, kind)}
     if differing.get("store_id") == "string":
         # Stores may have codes such as 'B12' instead of numbers.
         del differing["store_id"]
     typed = df.withColumns(
-        {name: _convert(name, kind, schema[name], date_format) for name, kind in differing.items()}
+        {name: _convert(name, kind, schema[name], layout.date_format) for name, kind in differing.items()}
     )
-    if not _is_csv(spark, path) and "string" not in differing.values():
-        return typed
+    return _store(typed, path) if "string" in differing.values() else typed
+
+
+def _store(typed: DataFrame, path: str) -> DataFrame:
     try:
         return materialize(typed)
     except SparkRuntimeException as error:

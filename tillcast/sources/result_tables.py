@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.sources import filesystem
 from tillcast.sources.versions import Versions
 
 
@@ -23,12 +24,20 @@ def read_result(spark: SparkSession, root: str) -> DataFrame:
     number, manifest = Versions(spark, root).latest()
     if number == 0:
         raise FileNotFoundError(f"no table has been published in {root}")
-    return read_folders(spark, root, StructType.fromJson(manifest["schema"]), manifest["folders"])
+    return read_folders(spark, root, StructType.fromJson(manifest["schema"]), manifest["folders"], manifest)
 
 
-def read_folders(spark: SparkSession, root: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
-    """The rows in some of a table's folders."""
-    return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)
+def read_folders(spark: SparkSession, root: str, schema: StructType, folders: list[str], manifest: dict) -> DataFrame:
+    """The rows in some of a table's folders, without the dates that later folders have taken over."""
+    rows = spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+    hidden = [(folder.split("/")[1], day) for folder in folders for day in manifest.get("hidden", {}).get(folder, [])]
+    if hidden:
+        version = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
+        days = ", ".join({f"DATE '{day}'" for _, day in hidden})
+        pairs = ", ".join(f"'{name}/{day}'" for name, day in hidden)
+        date = manifest["date"]
+        rows = rows.where(f"{date} NOT IN ({days}) OR concat_ws('/', {version}, {date}) NOT IN ({pairs})")
+    return rows.select(schema.names)
 
 
 def table_manifest(schema: StructType, folders: Iterable[str]) -> dict:
@@ -60,6 +69,22 @@ def append_new(rows: DataFrame, root: str, keys: list[str], max_folders: int = 2
     return _publish(versions, number + 1, new, manifest["folders"])
 
 
+def superseded_paths(spark: SparkSession, root: str) -> list[str]:
+    """The folders of earlier versions that the table no longer reads, for a retention policy to expire."""
+    number, manifest = Versions(spark, root).latest()
+    if "folders" not in manifest:
+        raise FileNotFoundError(f"no table has been published in {root}")
+    current, paths = set(manifest["folders"]), []
+    partly_current = {folder.rpartition("/")[0] for folder in current}
+    for name in filesystem.list_names(spark, f"{root}/data"):
+        version = f"data/{name}"
+        if version in partly_current:
+            paths += [f"{version}/{part}" for part in filesystem.list_names(spark, f"{root}/{version}") if "=" in part]
+        elif int(name.partition("-")[0]) < number:
+            paths.append(version)
+    return [f"{root}/{path}" for path in paths if path not in current]
+
+
 def _publish(
     versions: Versions, number: int, rows: DataFrame, kept: list[str], partition_by: str | None = None
 ) -> DataFrame:

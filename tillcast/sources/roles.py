@@ -1,7 +1,7 @@
 """Finding the store, date and target columns of a table by name."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +20,21 @@ def snake_case(name: str) -> str:
     return re.sub(r"\W+", "_", words).strip("_").lower()
 
 
-def project_roles(df: DataFrame, expected: Iterable[str] = tuple(ROLE_MARKERS)) -> DataFrame:
+def project_roles(
+    df: DataFrame, expected: Iterable[str] = tuple(ROLE_MARKERS), named: Mapping[str, str] | None = None
+) -> DataFrame:
     """Rename columns to snake case, and give the ``expected`` ones their standard names.
 
-    A column that already has a standard name keeps it. Otherwise a role goes to the first
-    remaining column whose name contains its marker. A role that nothing matches stays absent.
+    A column that ``named`` lists under a standard name gets it, and one that already has a standard
+    name keeps it. Otherwise a role goes to the first remaining column whose name contains its
+    marker. A role that nothing matches stays absent.
     """
     expected = list(expected)
     names = [snake_case(name) for name in df.columns]
+    for standard, own in (named or {}).items():
+        if standard in expected and snake_case(own) in names:
+            renamed = {standard: f"other_{standard}", snake_case(own): standard}
+            names = [renamed.get(name, name) for name in names]
     for standard in expected:
         candidates = [name for name in names if name not in expected and _can_be(name, standard)]
         if candidates and standard not in names:

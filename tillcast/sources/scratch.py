@@ -1,6 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -25,6 +30,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.create_session_folder(spark, shared_folder(spark), "tillcast")
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Read the sources of ``df`` only once within the block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)

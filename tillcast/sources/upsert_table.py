@@ -1,6 +1,7 @@
 """A Parquet table that is updated date by date, without a stop ever leaving it half-written."""
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,10 @@ def replacing(keys: list[str]) -> Merge:
 class UpsertTable:
     """Parquet with one writer, partitioned into periods of its ``date`` column.
 
-    An update writes the periods that it touches to a new folder, and then publishes a manifest that
-    names the current folder of every period. Until then, readers and restarts see the table as it
-    was. ``period_days`` is fixed when the table is created: the more rows a day has, the shorter it
-    should be, since an update copies the untouched days of a period.
+    An update writes only the dates that it touches, to new folders, and then publishes a manifest
+    that hides those dates in the older ones. Until then, readers and restarts see the table as it
+    was. Once a period has as many folders as days it is rewritten as one, so an update of one day
+    costs about two days of rows in the long run. ``period_days`` is fixed when the table is created.
     """
 
     def __init__(
@@ -44,22 +45,48 @@ class UpsertTable:
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """The current rows of the given dates, or of all."""
-        return self._read_periods(dates).where(on_dates(self.date, dates))
+        _, manifest = self.versions.latest()
+        periods = self._by_period(dates or ())
+        folders = [folder for folder in manifest.get("folders", []) if dates is None or _period(folder) in periods]
+        return read_folders(self.spark, self.root, self.schema, folders, manifest).where(on_dates(self.date, dates))
 
     def replace(self, rows: DataFrame, dates: Collection[dt.date] | None = None) -> None:
         """Make ``rows``, which must fall on the given dates, their whole content; or that of the table."""
-        number, folders = self._current()
+        number, manifest = self.versions.latest()
+        touched = self._by_period(dates or ())
+        stored = [] if dates is None else manifest.get("folders", [])
+        crowding = Counter(map(_period, stored))
+        compacted = {period for period in touched if crowding[period] >= self.period_days}
+        rewritten = [folder for folder in stored if _period(folder) in compacted]
+        carried = read_folders(self.spark, self.root, self.schema, rewritten, manifest)
         new = self.versions.new_folder(number + 1)
         (
-            rows.unionByName(self._read_periods(dates).where(~on_dates(self.date, dates)))
+            rows.unionByName(carried.where(~on_dates(self.date, dates)))
             .withColumn("period", F.floor(F.unix_date(self.date) / self.period_days))
             .hint("rebalance", "period")
             .sortWithinPartitions("period", self.date)
             .write.parquet(f"{self.root}/{new}", partitionBy="period")
         )
-        kept = {period: folders[period] for period in folders.keys() - self._periods(dates, folders)}
-        manifest = table_manifest(self.schema, (kept | _by_period(self._children(new))).values())
-        self.versions.publish(number + 1, manifest | {"period_days": self.period_days})
+
+        # The manifest lists the ``days`` of a folder that holds only some; others may hold their whole period.
+        days, hidden, folders = {}, {}, []
+        for folder in set(stored) - set(rewritten):
+            own = manifest.get("days", {}).get(folder)
+            gone = {*manifest.get("hidden", {}).get(folder, []), *touched.get(_period(folder), [])}
+            gone = sorted(gone if own is None else gone.intersection(own))
+            if len(gone) < (self.period_days if own is None else len(own)):
+                folders.append(folder)
+                days[folder], hidden[folder] = own, gone
+        for folder in filter(_is_period, self._children(new)):
+            folders.append(folder)
+            days[folder] = None if _period(folder) in compacted else touched.get(_period(folder))
+        details = {
+            "date": self.date,
+            "period_days": self.period_days,
+            "days": {folder: own for folder, own in days.items() if own and len(own) < self.period_days},
+            "hidden": {folder: gone for folder, gone in hidden.items() if gone},
+        }
+        self.versions.publish(number + 1, table_manifest(self.schema, folders) | details)
 
     def upsert(self, changes: DataFrame, merge: Merge) -> list[dt.date]:
         """Replace the dates that ``changes`` touch by ``merge(stored, changes)``, and return them."""
@@ -68,31 +95,19 @@ class UpsertTable:
             self.replace(merge(self.read(dates), changes), dates)
         return dates
 
-    def superseded_paths(self) -> list[str]:
-        """Period folders that newer ones have replaced, for a retention policy to expire."""
-        _, current = self._current()
-        return [
-            f"{self.root}/{folder}"
-            for version in self._children("data")
-            for period, folder in _by_period(self._children(version)).items()
-            if folder < current.get(period, "")
-        ]
-
-    def _read_periods(self, dates: Collection[dt.date] | None) -> DataFrame:
-        _, folders = self._current()
-        wanted = sorted(folders.keys() & self._periods(dates, folders))
-        return read_folders(self.spark, self.root, self.schema, [folders[period] for period in wanted])
-
-    def _periods(self, dates: Collection[dt.date] | None, stored: Iterable[int]) -> set[int]:
-        return set(stored) if dates is None else {(date - _EPOCH).days // self.period_days for date in dates}
-
-    def _current(self) -> tuple[int, dict[int, str]]:
-        number, manifest = self.versions.latest()
-        return number, _by_period(manifest.get("folders", []))
+    def _by_period(self, dates: Iterable[dt.date]) -> dict[int, list[str]]:
+        periods: dict[int, list[str]] = {}
+        for date in sorted(set(dates)):
+            periods.setdefault((date - _EPOCH).days // self.period_days, []).append(date.isoformat())
+        return periods
 
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/{folder}")]
 
 
-def _by_period(folders: Iterable[str]) -> dict[int, str]:
-    return {int(folder.partition("/period=")[2]): folder for folder in folders if "/period=" in folder}
+def _is_period(folder: str) -> bool:
+    return "/period=" in folder
+
+
+def _period(folder: str) -> int:
+    return int(folder.partition("/period=")[2])

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillcast.operators.cleaning import has_store_day, latest_reports
 from tillcast.settings import STORE_DAY
 from tillcast.sources.result_tables import append_new, is_result
+from tillcast.sources.scratch import cached
 from tillcast.sources.upsert_table import PERIOD_DAYS, UpsertTable
 
 REPORT = [*STORE_DAY, "report_id", "sales", "customers"]
@@ -40,11 +41,12 @@ class ReportLedger:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Every step can be repeated, so a batch that was cut short is just replayed."""
-        keyless = batch.where(~has_store_day())
-        if not keyless.isEmpty():
-            append_new(keyless.distinct(), f"{self.folder}/quarantine", ["report_id"])
+        with cached(batch):
+            keyless = batch.where(~has_store_day())
+            if keyless.count():
+                append_new(keyless.distinct(), f"{self.folder}/quarantine", ["report_id"])
+            dates = self.latest.upsert(batch.where(has_store_day()), _keep_latest)
 
-        dates = self.latest.upsert(batch.where(has_store_day()), _keep_latest)
         for view in self.views:
             if not is_result(batch.sparkSession, view.folder):
                 view.refresh(self, None)

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.operators.averages import StoreAverages
 from tillcast.settings import STORE_DAY
+from tillcast.sources.result_tables import append_new, is_result, read_result
+from tillcast.sources.scratch import cached
 
 PREDICTIONS = "horizon_id bigint, store_id bigint, trade_date date, predicted double, basis string"
 
@@ -24,16 +26,18 @@ def score_requests(requests: DataFrame, averages: StoreAverages) -> DataFrame:
 def scoring_writer(requests: DataFrame, averages: StoreAverages, folder: str) -> DataStreamWriter:
     """A writer that stores one prediction per ``horizon_id``, ready for a trigger and ``start``.
 
-    Spark's file sink commits each batch exactly once, and the ids seen so far are kept in the
-    checkpoint, so a request that is sent again is not answered again.
+    A batch adds only the ids that the stored predictions lack. Replayed batches and requests that
+    are sent again are thus answered once, however late, and no id is held in memory.
     """
-    return (
-        score_requests(requests.dropDuplicates(["horizon_id"]), averages)
-        .writeStream.format("parquet")
-        .options(path=f"{folder}/predictions", checkpointLocation=f"{folder}/checkpoint")
-    )
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.dropDuplicates(["horizon_id"])) as distinct:
+            append_new(score_requests(distinct, averages), f"{folder}/predictions", ["horizon_id"])
+
+    return requests.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(answer)
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions that ``scoring_writer`` has committed."""
-    return spark.read.schema(PREDICTIONS).parquet(f"{folder}/predictions")
+    table = f"{folder}/predictions"
+    return read_result(spark, table) if is_result(spark, table) else spark.createDataFrame([], PREDICTIONS)
