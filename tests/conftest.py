@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import datasets
+from tillcast.models import trees
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,23 @@ def spark():
     return session
 
 
+@pytest.fixture
+def two_trees(monkeypatch):
+    """Cuts every tree ensemble to two trees, and lists the settings that MLlib would have got."""
+    asked = []
+
+    def shortened(estimator, size):
+        def build(**settings):
+            asked.append(settings)
+            return estimator(**settings | {size: min(settings[size], 2)})
+
+        return build
+
+    monkeypatch.setattr(trees, "GBTRegressor", shortened(trees.GBTRegressor, "maxIter"))
+    monkeypatch.setattr(trees, "RandomForestRegressor", shortened(trees.RandomForestRegressor, "numTrees"))
+    return asked
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest supplied data set: a dozen stores."""

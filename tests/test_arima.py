@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import clean_rows, frame, mape, series
-from tillcast.models.arima import auto_arima_forecast
+from tests.support import assert_beats_weekday_means, clean_rows, frame, series
+from tillcast.models.arima import auto_arima_forecast, shorten_gaps
 from tillcast.plans import models
 from tillcast.plans.tables import Tables
 
@@ -47,9 +47,25 @@ def test_every_odd_series_gets_six_finite_weeks(spark, odd_dir):
     assert set(result.predicted[result.store_id == 5]) == {12}
 
 
-def test_held_out_weeks_are_predicted_and_mostly_inside_the_band(spark, medium_dir):
+def test_a_strongly_correlated_stationary_series_is_not_differenced(spark):
+    values = [0.0]
+    for shock in np.random.default_rng(3).normal(0, 10, 1500):
+        values.append(0.8 * values[-1] + shock)
+    result = forecast(spark, 500 + np.array([*values, 40]))
+    assert result.diff_order[0] == 0 and result.predicted[41] == pytest.approx(500, abs=4)
+
+
+def test_a_misdated_report_moves_up_to_the_series_on_its_weekday(spark):
+    stray = dt.date(1601, 1, 3)
+    history = series(spark, {1: [5] * 30}).union(series(spark, {1: [9]}, start=stray))
+    dates = frame(shorten_gaps(history), "trade_date").trade_date
+    assert (dates[0], dates[30]) == (dt.date(2020, 1, 1), dt.date(2020, 2, 4)) and dates[0].weekday() == stray.weekday()
+
+
+def test_held_out_weeks_beat_weekday_means_and_four_in_five_are_inside_the_band(spark, medium_dir):
     tables = Tables(spark, medium_dir)
-    known = tables.history().where(F.col("trade_date") <= tables.last_date - dt.timedelta(days=42))
+    known = tables.history().where(F.col("trade_date") < tables.last_date - dt.timedelta(days=42))
     scored = frame(auto_arima_forecast(known)).merge(clean_rows(medium_dir))
-    assert mape(scored.sales, scored.predicted) < 20
-    assert 0.7 < scored.sales.between(scored.lower_bound, scored.upper_bound).mean() < 0.99
+    assert_beats_weekday_means(scored, medium_dir)
+    open_days = scored.query("is_open == 1")
+    assert 0.72 < open_days.sales.between(open_days.lower_bound, open_days.upper_bound).mean() < 0.88

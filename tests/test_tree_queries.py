@@ -3,17 +3,20 @@
 import numpy as np
 import pytest
 
+from tests import datasets
 from tests.support import clean_rows, frame
-from tillcast.models import trees
 from tillcast.plans import forecasts, models
 from tillcast.plans.tables import Tables
 
 
-@pytest.fixture(autouse=True)
-def two_trees(monkeypatch):
-    booster, forest = trees.GBTRegressor, trees.RandomForestRegressor
-    monkeypatch.setattr(trees, "GBTRegressor", lambda **settings: booster(**settings | {"maxIter": 2}))
-    monkeypatch.setattr(trees, "RandomForestRegressor", lambda **settings: forest(**settings | {"numTrees": 2}))
+def boosting(trees: int, depth: int, rate: float, rows: float = 0.8, leaf: int = 1) -> dict:
+    """The settings that MLlib must get; its step applies to twice the residual."""
+    sampling = {"subsamplingRate": rows, "featureSubsetStrategy": "0.8", "minInstancesPerNode": leaf}
+    return {"maxIter": trees, "maxDepth": depth, "stepSize": rate / 2, **sampling, "maxBins": 32, "seed": 42}
+
+
+BATCH, DEEP, LEAFY = boosting(300, 6, 0.1), boosting(500, 7, 0.05), boosting(500, 5, 0.05, rows=1.0, leaf=20)
+FOREST = {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "all", "maxMemoryInMB": 64, "seed": 42}
 
 
 @pytest.fixture
@@ -25,28 +28,46 @@ def validation(odd_dir):
     return rows.assign(complete=complete)[~rows.training]
 
 
-@pytest.mark.parametrize("query", [models.boosted_early_stopping, models.boosted_leaf_limited, models.random_forest])
-def test_lag_models_predict_the_complete_validation_rows(spark, odd_dir, validation, query):
+@pytest.mark.parametrize(
+    ("query", "settings"),
+    [(models.boosted_early_stopping, DEEP), (models.boosted_leaf_limited, LEAFY), (models.random_forest, FOREST)],
+)
+def test_lag_models_predict_the_complete_validation_rows(spark, odd_dir, validation, two_trees, query, settings):
     scored = frame(query(spark, odd_dir))
+    assert two_trees == [settings]
     assert len(scored) == validation.complete.sum() and np.isfinite(scored.predicted).all()
 
 
-def test_the_curve_has_a_row_per_tree_and_the_ranking_twenty_features(spark, odd_dir, validation):
+def test_the_curve_has_a_row_per_tree_and_the_ranking_twenty_features(spark, odd_dir, validation, two_trees):
     assert frame(models.boosting_learning_curve(spark, odd_dir)).valid_rows.tolist() == [validation.complete.sum()] * 2
     assert sorted(frame(models.feature_importance(spark, odd_dir)).feature_rank) == list(range(1, 21))
+    assert two_trees == [BATCH, DEEP]
 
 
-def test_the_backtest_and_model_selection_use_every_validation_row(spark, odd_dir, validation):
+def test_the_backtest_and_model_selection_use_every_validation_row(spark, odd_dir, validation, two_trees):
     backtest = frame(models.lag_gap_backtest(spark, odd_dir))
     assert len(backtest) == len(validation) and (backtest.drop(columns="trade_date") >= 0).all(axis=None)
     ranked = frame(forecasts.model_selection_job(spark, odd_dir), "model_rank")
     assert ranked.n.tolist() == [len(validation)] * 3
     assert ranked.forecast_total.notna().tolist() == [True, False, False]
+    assert two_trees in ([BATCH, BATCH, DEEP, LEAFY], [BATCH, BATCH, LEAFY, DEEP])
 
 
-def test_both_forecasts_cover_every_horizon_row(spark, odd_dir, validation):
+def test_both_forecasts_cover_every_horizon_row(spark, odd_dir, validation, two_trees):
     requested = Tables(spark, odd_dir).horizon.count()
     scored = frame(forecasts.lag_forecast_job(spark, odd_dir))
     assert scored.split.value_counts().to_dict() == {"valid": validation.complete.sum(), "horizon": requested}
     assert (scored.predicted >= 0).all()
     assert frame(forecasts.horizon_safe_forecast_job(spark, odd_dir)).store_days.sum() == requested
+    assert two_trees == [BATCH, BATCH]
+
+
+def test_twenty_days_of_history_give_empty_tables_or_zeros(spark, tmp_path):
+    reports = [datasets.report(back, 1, datasets.day(-back), 100 + back) for back in range(20)]
+    folder = datasets.write_tables(tmp_path, store_history=reports)
+    stopped = models.boosted_early_stopping(spark, folder)
+    assert stopped.isEmpty() and stopped.dtypes[-2:] == [("predicted", "double"), ("best_round", "int")]
+    assert models.random_forest(spark, folder).isEmpty()
+    assert frame(models.neural_regression(spark, folder)).predicted.tolist() == [0] * 20
+    assert len(frame(models.boosting_learning_curve(spark, folder))) == 300
+    assert len(frame(models.feature_importance(spark, folder))) == 20

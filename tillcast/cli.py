@@ -9,15 +9,27 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.errors import InputError
-from tillcast.jobs import deployment, exploration, forecast, model_selection, publishing, uploads
+from tillcast.jobs import (
+    bands,
+    deployment,
+    ensemble,
+    exploration,
+    forecast,
+    model_selection,
+    publishing,
+    scenarios,
+    uploads,
+)
 from tillcast.jobs.common import Locations, Output
+from tillcast.models.families import CANDIDATES, FAMILIES, USUAL_CANDIDATES, Candidates
 from tillcast.models.trees import STANDARD, Forest
 from tillcast.operators.averages import StoreAverages
 from tillcast.operators.cleaning import clean_history
 from tillcast.operators.outlook import usable_forecasts
 from tillcast.session import build_session
 from tillcast.sources import schemas
-from tillcast.sources.inputs import read_profiles, read_reports, read_table
+from tillcast.sources.inputs import Layout, read_profiles, read_reports, read_table
+from tillcast.sources.result_tables import superseded_paths
 from tillcast.sources.upsert_table import PERIOD_DAYS
 from tillcast.streaming.ledger import ReportLedger
 from tillcast.streaming.scoring import scoring_writer
@@ -38,9 +50,14 @@ OPTIONS = {
     "output": {"required": True, "help": "folder for the results"},
     "origin": {"required": True, "nargs": "+", "type": dt.date.fromisoformat, "help": "last date to train on"},
     "date-format": {"help": "Spark pattern of dates that are not in ISO form, such as dd/MM/yyyy"},
+    "store-column": {"help": "header of the store column, if its name does not contain 'store'"},
+    "date-column": {"help": "header of the date column, if its name does not contain 'date'"},
+    "sales-column": {"help": "header of the sales column, if its name does not contain 'sale'"},
+    "single-series": {"action": "store_true", "help": "the history has no store column because it is one series"},
+    "table": {"required": True, "help": "folder of a table that a job has written"},
     "forest": {"action": "store_true", "help": "fit a random forest instead of boosted trees"},
-    "models": {"nargs": "+", "choices": model_selection.CANDIDATES, "default": list(model_selection.USUAL_CANDIDATES)},
-    "period-days": {"type": int, "default": PERIOD_DAYS, "help": "days per partition of a new table; 1 if very large"},
+    "models": {"nargs": "+", "choices": CANDIDATES, "help": "the models to fit, in place of the usual ones"},
+    "period-days": {"type": int, "default": PERIOD_DAYS, "help": "days per partition of a new table"},
     "every": {"help": "keep running with this interval, such as '5 minutes'; otherwise stop once caught up"},
 }
 
@@ -52,17 +69,17 @@ def inspect(spark: SparkSession, args: Arguments) -> Output:
 
 def explore(spark: SparkSession, args: Arguments) -> Output:
     """Write the daily sales series and the seasonal profiles."""
-    return exploration.run_exploration(spark, args.history, args.output, args.date_format)
+    return exploration.run_exploration(spark, args.history, args.output, _layout(args))
 
 
 def features(spark: SparkSession, args: Arguments) -> Output:
     """Store the feature table."""
-    return exploration.run_feature_table(spark, args.history, args.stores, args.output, args.date_format)
+    return exploration.run_feature_table(spark, args.history, args.stores, args.output, _layout(args))
 
 
 def training_rows(spark: SparkSession, args: Arguments) -> Output:
     """Store the rows that have every numeric column and ten lags."""
-    return exploration.run_training_rows(spark, args.history, args.stores, args.output, args.date_format)
+    return exploration.run_training_rows(spark, args.history, args.stores, args.output, _layout(args))
 
 
 def lag_forecast(spark: SparkSession, args: Arguments) -> Output:
@@ -76,24 +93,49 @@ def safe_forecast(spark: SparkSession, args: Arguments) -> Output:
 
 
 def select_model(spark: SparkSession, args: Arguments) -> Output:
-    """Compare models on the holdout and forecast with the best."""
-    candidates = {name: model_selection.CANDIDATES[name] for name in args.models}
+    """Compare models on the holdout, save the best under 'winner' and forecast with it."""
+    candidates = _candidates(args, USUAL_CANDIDATES)
     return model_selection.run_model_selection(spark, _locations(args), args.output, candidates)
 
 
+def score_winner(spark: SparkSession, args: Arguments) -> Output:
+    """Forecast the horizon with a model that select-model has saved."""
+    return model_selection.run_winner_scoring(spark, args.model, args.horizon, args.stores, args.output, _layout(args))
+
+
+def blend(spark: SparkSession, args: Arguments) -> Output:
+    """Forecast the horizon with a blend of models and a band."""
+    return ensemble.run_ensemble_forecast(spark, _locations(args), args.output, _candidates(args, FAMILIES))
+
+
+def banded_forecast(spark: SparkSession, args: Arguments) -> Output:
+    """Forecast store-days and the chain's daily and weekly totals with bands."""
+    return bands.run_banded_forecast(spark, _locations(args), args.output)
+
+
+def multistep_forecast(spark: SparkSession, args: Arguments) -> Output:
+    """Forecast the horizon by the best of the recursive, direct and multi-output strategies."""
+    return forecast.run_multistep_forecast(spark, args.history, args.horizon, args.output, _layout(args))
+
+
+def promotions(spark: SparkSession, args: Arguments) -> Output:
+    """Forecast every store-day with and without a promotion."""
+    return scenarios.run_promotion_scenarios(spark, _locations(args), args.output)
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit a model to all history and save it."""
-    deployment.run_training(spark, args.history, args.stores, args.model, args.date_format)
+    deployment.run_training(spark, args.history, args.stores, args.model, _layout(args))
 
 
 def score(spark: SparkSession, args: Arguments) -> Output:
     """Predict the horizon with a saved model."""
-    return deployment.run_scoring(spark, args.model, args.horizon, args.stores, args.output, args.date_format)
+    return deployment.run_scoring(spark, args.model, args.horizon, args.stores, args.output, _layout(args))
 
 
 def retrain(spark: SparkSession, args: Arguments) -> Output:
     """Retrain at each origin that is not done yet, and predict the week after it."""
-    history = deployment.load_training_history(spark, args.history, args.date_format)
+    history = deployment.load_training_history(spark, args.history, _layout(args))
     retraining = deployment.WeeklyRetraining(spark, args.output, schemas.store_id_type(history))
     retraining.run(history, *args.origin)
     return Output(args.output, reports={"runs": retraining.log.read().orderBy("origin_date")})
@@ -106,7 +148,7 @@ def export(spark: SparkSession, args: Arguments) -> Output:
 
 def advise(spark: SparkSession, args: Arguments) -> Output:
     """Turn the best issued forecast into stock, staffing and marketing advice."""
-    return publishing.run_advice(spark, args.history, args.forecasts, args.output, args.date_format)
+    return publishing.run_advice(spark, args.history, args.forecasts, args.output, _layout(args))
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -116,7 +158,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert uploaded store-days into the stored clean history."""
-    history = clean_history(read_reports(spark, args.history, args.date_format))
+    history = clean_history(read_reports(spark, args.history, _layout(args)))
     uploads.merge_uploads(history, read_table(spark, args.uploads, schemas.UPLOAD_LINES), args.output, args.period_days)
 
 
@@ -136,7 +178,7 @@ def follow_reports(spark: SparkSession, args: Arguments) -> None:
 
 def follow_requests(spark: SparkSession, args: Arguments) -> None:
     """Predict store-days from historical averages as Parquet files of them arrive."""
-    averages = StoreAverages.fit(clean_history(read_reports(spark, args.history, args.date_format)))
+    averages = StoreAverages.fit(clean_history(read_reports(spark, args.history, _layout(args))))
     requests = read_stream(spark, args.horizon, schemas.HORIZON_DAYS)
     _run_stream(scoring_writer(requests, averages, args.output), args.every)
 
@@ -153,24 +195,37 @@ def query(spark: SparkSession, args: Arguments) -> Output:
     return output
 
 
+def expired(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a table that it no longer reads, and that may therefore be removed."""
+    for path in superseded_paths(spark, args.table):
+        print(path)
+
+
+LAYOUT = "date-format store-column date-column sales-column single-series"
 COMMANDS = {
     inspect: "history horizon stores output",
-    explore: "history output date-format",
-    features: "history stores output date-format",
-    training_rows: "history stores output date-format",
-    lag_forecast: "history horizon stores output date-format forest",
-    safe_forecast: "history horizon stores output date-format",
-    select_model: "history horizon stores output date-format models",
-    train: "history stores model date-format",
-    score: "model horizon stores output date-format",
-    retrain: "history origin output date-format",
+    explore: f"history output {LAYOUT}",
+    features: f"history stores output {LAYOUT}",
+    training_rows: f"history stores output {LAYOUT}",
+    lag_forecast: f"history horizon stores output {LAYOUT} forest",
+    safe_forecast: f"history horizon stores output {LAYOUT}",
+    select_model: f"history horizon stores output {LAYOUT} models",
+    score_winner: f"model horizon stores output {LAYOUT}",
+    blend: f"history horizon stores output {LAYOUT} models",
+    banded_forecast: f"history horizon stores output {LAYOUT}",
+    multistep_forecast: f"history horizon output {LAYOUT}",
+    promotions: f"history horizon stores output {LAYOUT}",
+    train: f"history stores model {LAYOUT}",
+    score: f"model horizon stores output {LAYOUT}",
+    retrain: f"history origin output {LAYOUT}",
     export: "forecasts output",
-    advise: "history forecasts output date-format",
+    advise: f"history forecasts output {LAYOUT}",
     ingest: "uploads output",
-    merge: "history uploads output date-format period-days",
+    merge: f"history uploads output {LAYOUT} period-days",
     follow_reports: "history stores forecasts output period-days every",
-    follow_requests: "history horizon output date-format every",
+    follow_requests: f"history horizon output {LAYOUT} every",
     query: "name data output",
+    expired: "table",
 }
 
 
@@ -194,8 +249,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _layout(args: Arguments) -> Layout:
+    headers = {"store_id": args.store_column, "trade_date": args.date_column, "sales": args.sales_column}
+    return Layout(args.date_format, {role: name for role, name in headers.items() if name}, args.single_series)
+
+
+def _candidates(args: Arguments, usual: Candidates) -> Candidates:
+    return {name: CANDIDATES[name] for name in args.models or usual}
+
+
 def _locations(args: Arguments) -> Locations:
-    return Locations(args.history, args.horizon, args.stores, args.date_format)
+    return Locations(args.history, args.horizon, args.stores, _layout(args))
 
 
 def _run_stream(writer: DataStreamWriter, interval: str | None) -> None:

@@ -4,6 +4,7 @@ Spark closes each store's gaps, decides its differencing and computes the differ
 within one shuffle by store. A grouped function then picks the ARMA orders of that one series by
 AICc, estimating each candidate with the two regressions of Hannan and Rissanen (1982). Seasonal
 lags are added to the ordinary ones rather than multiplied with them, which keeps every fit linear.
+The width of the band is calibrated on the model's own forecasts from every earlier week.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import non_negative
 from tillcast.functions.windows import store_rows
-from tillcast.operators.series import fill_missing_days
+from tillcast.operators.series import DICKEY_FULLER_CRITICAL, fill_missing_days
 from tillcast.session import ship_with_tasks, task_count
 from tillcast.settings import HORIZON_DAYS, STORE_DAY
 from tillcast.sources.schemas import store_id_type
@@ -30,13 +31,14 @@ SEASON = 7
 CANDIDATES = list(product(range(4), range(3), range(3), range(2)))
 OBSERVATIONS_PER_COEFFICIENT = 5
 
-# The share of variance that weekdays must explain for a series to be differenced by season.
-SEASONAL_STRENGTH = 0.64
+# The share of variance that weekdays must explain for a series to count as seasonal.
+SEASONAL_STRENGTH = 0.05
+FEWEST_ERRORS = 30
 
 _SCHEMA = (
     "store_id {store}, last_date date, ar_order bigint, diff_order bigint, ma_order bigint, "
     "seasonal_ar_order bigint, seasonal_diff_order bigint, seasonal_ma_order bigint, "
-    "means array<double>, errors array<double>"
+    "means array<double>, margins array<double>"
 )
 
 
@@ -44,14 +46,14 @@ def auto_arima_forecast(history: DataFrame, days: int = HORIZON_DAYS, level: flo
     """Forecast the ``days`` after each store's own last date, with its orders and a ``level`` interval."""
 
     def forecast_store(rows: pa.Table) -> pa.Table:
-        return _forecast_store(days, rows)
+        return _forecast_store(days, level, rows)
 
     by_store = history.select(*STORE_DAY, "sales").repartition(task_count(history.sparkSession), "store_id")
-    series = differenced(fill_missing_days(by_store).select(*STORE_DAY, F.col("filled_sales").alias("sales")))
+    filled = fill_missing_days(shorten_gaps(by_store))
+    series = differenced(filled.select(*STORE_DAY, F.col("filled_sales").alias("sales")))
     fitted = series.groupBy("store_id").applyInArrow(forecast_store, _SCHEMA.format(store=store_id_type(history)))
 
-    mean = F.col("mean")
-    margin = NormalDist().inv_cdf((1 + level) / 2) * F.col("errors")[F.col("index")]
+    mean, margin = F.col("mean"), F.col("margins")[F.col("index")]
     return fitted.select("*", F.posexplode("means").alias("index", "mean")).select(
         "store_id",
         (F.col("index") + 1).alias("days_ahead"),
@@ -63,33 +65,50 @@ def auto_arima_forecast(history: DataFrame, days: int = HORIZON_DAYS, level: flo
     )
 
 
-def differenced(series: DataFrame) -> DataFrame:
-    """Add each gap-free series' differencing orders, and its ``stationary`` values after differencing.
+def shorten_gaps(history: DataFrame) -> DataFrame:
+    """Move rows forward by the whole weeks in which their store later was silent.
 
-    A series of at least two weeks is differenced by season if its weekly pattern is strong, and
-    then once more by day if that lowers its variance.
+    Every row is kept, on its weekday, but filling a series then adds at most six days per row,
+    even if a report is dated centuries ago.
     """
-    store, sales = Window.partitionBy("store_id"), F.col("sales")
-    long_enough = F.count("*").over(store) >= 2 * SEASON
-
-    def variance(name: str) -> Column:
-        return F.var_pop(name).over(store)
+    silent_days = F.datediff(F.lead("trade_date").over(store_rows()), "trade_date") - 1
+    from_here_on = Window.partitionBy("store_id").orderBy(F.desc("trade_date"))
+    shift = (SEASON * F.sum("silent_weeks").over(from_here_on)).cast("int")
+    weeks = history.withColumn("silent_weeks", F.coalesce(F.floor(silent_days / SEASON), F.lit(0)))
+    return weeks.withColumn("trade_date", F.date_add("trade_date", shift)).drop("silent_weeks")
 
-    def change(name: str, rows: int) -> Column:
-        return F.col(name) - F.lag(name, rows).over(store_rows())
 
-    def order(needed: Column) -> Column:
-        return F.when(long_enough & needed, 1).otherwise(0)
+def differenced(series: DataFrame) -> DataFrame:
+    """Add each gap-free series' ``usual`` sales, its differencing orders, and its ``stationary`` values.
 
-    return (
-        series.withColumn("typical", F.avg(sales).over(Window.partitionBy("store_id", F.weekday("trade_date"))))
-        .withColumn("seasonal_diff_order", order(variance("typical") > SEASONAL_STRENGTH * variance("sales")))
-        .withColumn("adjusted", F.when(F.col("seasonal_diff_order") == 1, change("sales", SEASON)).otherwise(sales))
-        .withColumn("step", change("adjusted", 1))
-        .withColumn("diff_order", order(variance("step") < variance("adjusted")))
-        .withColumn("stationary", F.when(F.col("diff_order") == 1, F.col("step")).otherwise(F.col("adjusted")))
-        .drop("typical", "adjusted", "step")
+    Usual sales are the mean, by weekday if weekdays differ. The deviations from them are differenced
+    by day, and then by week, only where a Dickey-Fuller test cannot rule out a unit root at that lag.
+    A series of under two weeks is left as it is.
+    """
+    store, sales = Window.partitionBy("store_id"), F.col("sales")
+    rows = F.count("*").over(store)
+
+    def difference(df: DataFrame, lag: int, order: str, allowed: Column) -> DataFrame:
+        value, earlier = F.col("stationary"), F.col("earlier")
+        spreads = F.stddev_pop(earlier).over(store) * F.stddev_pop(value - earlier).over(store)
+        r = F.try_divide(F.covar_pop(earlier, value - earlier).over(store), spreads)
+        reverts = (r < 0) & (r * r * (rows - lag - 2) > DICKEY_FULLER_CRITICAL**2 * (1 - r * r))
+        return (
+            df.withColumn("earlier", F.lag(value, lag).over(store_rows()))
+            .withColumn(order, F.when(reverts, 0).when(allowed, 1).otherwise(0))
+            .withColumn("stationary", F.when(F.col(order) == 1, value - earlier).otherwise(value))
+        )
+
+    long_enough = rows >= 2 * SEASON
+    explained = F.var_pop("usual").over(store) > SEASONAL_STRENGTH * F.var_pop(sales).over(store)
+    deviations = (
+        series.withColumn("usual", F.avg(sales).over(Window.partitionBy("store_id", F.weekday("trade_date"))))
+        .withColumn("seasonal", long_enough & explained)
+        .withColumn("usual", F.when(F.col("seasonal"), F.col("usual")).otherwise(F.avg(sales).over(store)))
+        .withColumn("stationary", sales - F.col("usual"))
     )
+    by_day = difference(deviations, 1, "diff_order", long_enough & (F.var_pop("stationary").over(store) > 0))
+    return difference(by_day, SEASON, "seasonal_diff_order", F.col("seasonal")).drop("seasonal", "earlier")
 
 
 @dataclass(frozen=True)
@@ -147,24 +166,45 @@ def _recurse(inputs: np.ndarray, feedback: np.ndarray, start: np.ndarray) -> np.
     return out[reach + len(start) :]
 
 
-def _forecast_store(days: int, series: pa.Table) -> pa.Table:
-    """One store's orders, and its forecast means and standard errors for each day ahead."""
+def _paths(
+    known: np.ndarray, feedback: np.ndarray, shocks: np.ndarray, ma: np.ndarray, origins: np.ndarray, days: int
+) -> np.ndarray:
+    """For each origin, which is a number of known days, the forecast of the ``days`` that follow."""
+
+    def before_origins(values: np.ndarray, reach: int) -> np.ndarray:
+        return np.hstack([_lagged(np.r_[values, 0], reach)[origins, ::-1], np.zeros((len(origins), days))])
+
+    paths, echoes = before_origins(known, len(feedback)), before_origins(shocks, len(ma))
+    for day in range(days):
+        now = day + len(feedback)
+        paths[:, now] = paths[:, day:now] @ feedback[::-1] + echoes[:, day : day + len(ma)] @ ma[::-1]
+    return paths[:, len(feedback) :]
+
+
+def _forecast_store(days: int, level: float, series: pa.Table) -> pa.Table:
+    """One store's orders, and its forecast and the half-width of its band for each day ahead."""
     series = series.sort_by("trade_date")
     d, seasonal_d = series["diff_order"][0].as_py(), series["seasonal_diff_order"][0].as_py()
-    sales, values = series["sales"].to_numpy(), series["stationary"].drop_null().to_numpy()
-    centre = 0.0 if d or seasonal_d else values.mean()
-    values = values - centre
+    sales, usual, values = (series[name].drop_null().to_numpy() for name in ("sales", "usual", "stationary"))
     model = _choose_arma(values)
 
     nothing = np.zeros(0)
     shocks = _recurse(values - _lagged(values, len(model.ar)) @ model.ar, -model.ma, nothing)
-    # Multiplying the differences into the AR polynomial gives a recursion on the sales themselves.
+    # Multiplying the differences into the AR polynomial gives a recursion on the deviations themselves.
     polynomial = np.r_[1.0, -model.ar]
     for lag in [1] * d + [SEASON] * seasonal_d:
         polynomial = np.convolve(polynomial, np.r_[1.0, np.zeros(lag - 1), -1.0])
-    echoes = _lagged(np.r_[shocks, np.zeros(days)], len(model.ma))[-days:] @ model.ma
-    means = centre + _recurse(echoes, -polynomial[1:], sales - centre)
-    response = _recurse(np.r_[1.0, model.ma, np.zeros(days)][:days], -polynomial[1:], nothing)
+    origins = np.r_[len(sales), np.arange(len(sales) - days, 2 * SEASON, -SEASON)]
+    aligned = np.r_[np.zeros(len(sales) - len(shocks)), shocks]
+    paths = _paths(sales - usual, -polynomial[1:], aligned, model.ma, origins, days)
+    means = paths[0] + np.resize(usual[-SEASON:], days)
+
+    # The model says how errors grow with each day ahead; past errors on selling days say how large they are.
+    growth = np.sqrt(np.cumsum(_recurse(np.r_[1.0, model.ma, np.zeros(days)][:days], -polynomial[1:], nothing) ** 2))
+    replayed = origins[1:, None] + np.arange(days)
+    errors = (np.abs((sales - usual)[replayed] - paths[1:]) / growth)[sales[replayed] > 0]
+    normal = NormalDist().inv_cdf((1 + level) / 2) * np.sqrt(np.mean(shocks**2))
+    margins = growth * (np.quantile(errors, level) if len(errors) >= FEWEST_ERRORS else normal)
 
     p, q, seasonal_p, seasonal_q = model.orders
     return pa.table(
@@ -178,6 +218,6 @@ def _forecast_store(days: int, series: pa.Table) -> pa.Table:
             "seasonal_diff_order": [seasonal_d],
             "seasonal_ma_order": [seasonal_q],
             "means": [means],
-            "errors": [np.sqrt(np.mean(shocks**2) * np.cumsum(response**2))],
+            "margins": [margins],
         }
     )

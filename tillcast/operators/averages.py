@@ -7,34 +7,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.features import align_features
-from tillcast.operators.periods import append_horizon, holdout_split, train_and_valid
+from tillcast.operators.joins import join_by_store
+from tillcast.operators.periods import append_horizon, holdout_split
 from tillcast.sources.scratch import materialize
 
 
-def average_table(history: DataFrame) -> DataFrame:
-    """One row per store: its days, and its mean sales overall, per weekday and per month of the year."""
+def average_table(history: DataFrame, periods: dict[str, Column]) -> DataFrame:
+    """One row per store, with its days and mean sales overall, per weekday and per month in each named period."""
 
-    def means_by(part: str, values: range) -> Column:
-        return F.array(*[F.expr(f"avg(sales) FILTER (WHERE {part} = {value})") for value in values])
+    def summary(sales: str) -> Column:
+        def means_by(part: str, values: range) -> Column:
+            return F.array(*[F.expr(f"avg({sales}) FILTER (WHERE {part} = {value})") for value in values])
+
+        return F.struct(
+            F.count(sales).alias("days"),
+            F.avg(sales).alias("mean"),
+            means_by("dayofweek", range(7)).alias("weekday_means"),
+            means_by("month", range(1, 13)).alias("month_means"),
+        )
 
     # With many partitions a store has about one row in each, so a partial aggregate would not shrink
     # the shuffle but widen every row to twenty means. The narrow rows are gathered first instead.
     return (
         history.repartition("store_id")
         .withColumns({"dayofweek": F.weekday("trade_date"), "month": F.month("trade_date")})
+        .withColumns({name: F.when(within, F.col("sales")) for name, within in periods.items()})
         .groupBy("store_id")
-        .agg(
-            F.count("*").alias("days"),
-            F.avg("sales").alias("mean"),
-            means_by("dayofweek", range(7)).alias("weekday_means"),
-            means_by("month", range(1, 13)).alias("month_means"),
-        )
+        .agg(*[summary(name).alias(name) for name in periods])
     )
 
 
 @dataclass(frozen=True)
 class StoreAverages:
-    """An ``average_table`` together with the mean of all its stores' rows."""
+    """One period of an ``average_table``, together with the mean of all its stores' rows."""
 
     table: DataFrame
     overall: float | None
@@ -42,17 +47,30 @@ class StoreAverages:
     @classmethod
     def fit(cls, history: DataFrame) -> "StoreAverages":
         """Compute and store the averages of ``history``."""
-        table = materialize(average_table(history))
-        overall = F.sum(F.col("mean") * F.col("days")) / F.sum("days")
-        return cls(table, table.agg(overall).first()[0])
+        return cls._fit_periods(history, {"whole": F.lit(True)})[0]
+
+    @classmethod
+    def fit_split(cls, history: DataFrame, last_date: dt.date | None) -> list["StoreAverages"]:
+        """The averages of the training period and those of all history, from one pass."""
+        periods = {"training": F.col("split") == "train", "whole": F.lit(True)}
+        return cls._fit_periods(holdout_split(history, last_date), periods)
+
+    @classmethod
+    def _fit_periods(cls, history: DataFrame, periods: dict[str, Column]) -> list["StoreAverages"]:
+        table = materialize(average_table(history, periods))
+        means = [F.expr(f"try_divide(sum({name}.mean * {name}.days), sum({name}.days))") for name in periods]
+        return [
+            cls(table.select("store_id", f"{name}.*").where("days > 0"), overall)
+            for name, overall in zip(periods, table.agg(*means).first())
+        ]
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``store_avg``, ``store_weekday_avg`` and ``store_month_avg`` to batch or streaming rows.
+        """Add ``store_avg``, ``store_weekday_avg`` and ``store_month_avg`` to history or horizon rows.
 
         A mean that the store lacks falls back to the store's mean, then to the overall one.
         ``weekday_basis`` tells which of the three the weekday average is.
         """
-        joined = rows.join(self.table.select("store_id", F.struct("*").alias("_means")), "store_id", "left")
+        joined = join_by_store(rows, self.table.select("store_id", F.struct("*").alias("_means")))
         store = F.col("_means.mean")
         weekday = F.get("_means.weekday_means", F.weekday("trade_date"))
         month = F.get("_means.month_means", F.month("trade_date") - 1)
@@ -74,9 +92,8 @@ def horizon_safe_features(history: DataFrame, horizon: DataFrame, last_date: dt.
     Horizon rows get averages of all history.
     """
     history = align_features(history, horizon)
-    training, _ = train_and_valid(history, last_date)
-    past = StoreAverages.fit(training).attach(holdout_split(history, last_date))
-    future = StoreAverages.fit(history).attach(horizon)
+    of_training, of_history = StoreAverages.fit_split(history, last_date)
+    past, future = of_training.attach(holdout_split(history, last_date)), of_history.attach(horizon)
     return append_horizon(past, future).drop("store_avg", "weekday_basis")
 
 

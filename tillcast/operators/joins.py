@@ -49,6 +49,17 @@ def split_hot_join(
     return hot.unionByName(ordinary)
 
 
+def join_by_store(rows: DataFrame, per_store: DataFrame) -> DataFrame:
+    """Left join of store-days to a table with one row per store.
+
+    Clean history has at most one row per store and date, so no store is hot. Horizon rows are
+    unique only by their id, and one store may hold any share of them.
+    """
+    if "horizon_id" in rows.columns:
+        return lookup_join(rows, per_store, ["store_id"])
+    return rows.join(per_store, "store_id", "left")
+
+
 def with_scalars(df: DataFrame, single_row: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row to every row, as a scalar subquery."""
     values = single_row.select(F.struct("*")).scalar()

@@ -76,13 +76,13 @@ def rank_weeks(weekly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def peak_weeks(weekly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The two weeks with the highest totals, and the demand in the first of them."""
+    """The two weeks with the highest unrounded totals, and the demand in the first of them."""
 
     def week_ranked(rank: int) -> Column:
         return F.max(F.when(F.col("week_rank") == rank, F.col("week")))
 
     return (
-        rank_weeks(weekly, by)
+        weekly.withColumn("week_rank", rank_by(F.desc("total_sales"), "week", within=by))
         .groupBy(*by)
         .agg(
             week_ranked(1).alias("stock_week_1"),

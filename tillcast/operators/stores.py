@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 
 from tillcast.errors import InputError
 from tillcast.functions.text import normalized_label
-from tillcast.operators.joins import lookup_join
+from tillcast.operators.joins import join_by_store, lookup_join
 from tillcast.operators.ordering import with_position
 from tillcast.sources.schemas import store_id_type
 
@@ -22,9 +22,9 @@ def enrich_stores(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_store_measures(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Attach the numeric profile columns to rows that are unique per store and date."""
+    """Attach the numeric profile columns to clean history or horizon rows."""
     measures = profiles.select("store_id", *store_measures(profiles))
-    return rows.join(_attachable(measures, rows), "store_id", "left")
+    return join_by_store(rows, _attachable(measures, rows))
 
 
 def store_measures(profiles: DataFrame) -> list[str]:
@@ -50,7 +50,7 @@ def _attachable(profiles: DataFrame, rows: DataFrame) -> DataFrame:
 
 def with_area(rows: DataFrame, profiles: DataFrame, default: str | None = None) -> DataFrame:
     """Attach each store's ``area_code``, or ``default`` where it has none."""
-    located = rows.join(profiles.select("store_id", "area_code"), "store_id", "left")
+    located = join_by_store(rows, profiles.select("store_id", "area_code"))
     return located if default is None else located.fillna({"area_code": default})
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models import arima, autoregression, designs, linear, multistep, neural, seasonal, trees
+from tillcast.models import arima, autoregression, designs, families, linear, multistep, neural, seasonal, trees
 from tillcast.operators.averages import StoreAverages
 from tillcast.operators.patterns import daily_totals
 from tillcast.operators.periods import append_horizon, holdout_split, train_and_valid
@@ -23,6 +23,8 @@ def _lag_design(spark: SparkSession, data_dir: str) -> designs.LagDesign:
 
 
 def _stopped_early(design: designs.Design, settings: trees.Boosting) -> DataFrame:
+    if design.validation.isEmpty():
+        return design.validation.withColumn("predicted", F.lit(0.0)).select(*SCORED, F.lit(1).alias("best_round"))
     model = design.fit(settings)
     return model.predict(design.validation).select(*SCORED, F.lit(model.trees).alias("best_round"))
 
@@ -40,7 +42,7 @@ def boosted_leaf_limited(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout error after every boosted tree, to judge over- and underfitting."""
     design = _lag_design(spark, data_dir)
-    return trees.learning_curve(design.fit(trees.STANDARD), design.training, design.validation)
+    return trees.learning_curve(design.fit(trees.STANDARD), design.training, design.validation, trees.STANDARD.trees)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,15 @@ def lag_gap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return designs.lag_gap_backtest(materialize(tables.history(*FLAGS)), tables.profiles, tables.last_date)
 
 
+def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two boosted, the neural, the linear and the seasonal model ranked on the same holdout rows."""
+    tables = Tables(spark, data_dir)
+    design = designs.HorizonSafeDesign.build(materialize(tables.history(*FLAGS)), tables.profiles, tables.last_date)
+    fitted = families.fit_all(design, families.FAMILIES)
+    scores = families.compare(families.predictions_by_model(fitted, design.validation), fitted)
+    return scores.select("model_name", "n", "rmse", "mae", "mape", "r2", "model_rank")
+
+
 def _with_training_averages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Training and validation rows, both with the store averages of the training period."""
     tables = Tables(spark, data_dir)
@@ -153,12 +164,12 @@ def _from_origin(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last six weeks predicted by one lag model that feeds on its own predictions."""
-    return multistep.recursive_forecast(*_from_origin(spark, data_dir))
+    return multistep.recursive_forecast(*_from_origin(spark, data_dir)).drop(*FLAGS)
 
 
 def direct_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last six weeks predicted by a separate lag model for each week ahead."""
-    return multistep.direct_weekly_forecast(*_from_origin(spark, data_dir))
+    return multistep.direct_weekly_forecast(*_from_origin(spark, data_dir)).drop(*FLAGS)
 
 
 def multi_output_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
