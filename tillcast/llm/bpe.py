@@ -32,6 +32,8 @@ WORD_NORMALIZERS = [
 WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
 # Put before a special token among ordinary pieces, none of which has text after a line break.
 SPECIAL_MARK = "\n"
+# Encoding holds about 25 bytes of memory for each byte of text that it works on.
+ENCODED_BYTES = 2 * 1024 * 1024
 
 
 class Vocabulary:
@@ -129,7 +131,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     def bpe_encode(texts: pa.Array) -> pa.StructArray:
         return records(token_ids=vocabulary.encode(texts))
 
-    return map_texts(docs, text, bpe_encode, "token_ids array<int>")
+    return map_texts(docs, text, bpe_encode, "token_ids array<int>", ENCODED_BYTES)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
