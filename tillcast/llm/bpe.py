@@ -32,8 +32,6 @@ WORD_NORMALIZERS = [
 WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
 # Put before a special token among ordinary pieces, none of which has text after a line break.
 SPECIAL_MARK = "\n"
-# Encoding holds about 25 bytes of memory for each byte of text that it works on.
-ENCODED_BYTES = 2 * 1024 * 1024
 
 
 class Vocabulary:
@@ -131,7 +129,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     def bpe_encode(texts: pa.Array) -> pa.StructArray:
         return records(token_ids=vocabulary.encode(texts))
 
-    return map_texts(docs, text, bpe_encode, "token_ids array<int>", ENCODED_BYTES)
+    return map_texts(docs, text, bpe_encode, "token_ids array<int>")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -145,6 +143,16 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     return docs.withColumn("decoded", bpe_decode(token_ids))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker per task instead of two."""
+
+    def bpe_round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return records(token_ids=ids, decoded=vocabulary.decode(ids))
+
+    return map_texts(docs, text, bpe_round_trip, "token_ids array<int>, decoded string")
+
+
 def _split_pattern(settings: dict) -> str:
     """The pattern that cuts texts into pieces, after checking that the file asks for nothing else."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}

@@ -11,6 +11,8 @@ from tillcast.llm.arrays import text_slices
 from tillcast.operators.joins import lookup_join
 
 BATCH_BYTES = 8 * 1024 * 1024
+# The text that a worker takes on at once; its arrays are some thirty times as large.
+SLICE_BYTES = 2 * 1024 * 1024
 BROADCAST_BYTES = 16 * 1024 * 1024
 # By default glibc returns every large array to the system, and each batch pays again to fault its pages in.
 ALLOCATOR = {"MALLOC_MMAP_MAX_": "0", "MALLOC_TRIM_THRESHOLD_": str(2**28), "ARROW_DEFAULT_MEMORY_POOL": "system"}
@@ -73,7 +75,7 @@ def map_texts(
     text: str,
     function: Callable[[pa.Array], pa.StructArray],
     fields: str,
-    max_bytes: int = 2 * BATCH_BYTES,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the ``fields`` that ``function`` computes from runs of whole texts, with null as empty.
 

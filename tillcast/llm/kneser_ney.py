@@ -130,7 +130,7 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, text: str = "text",
             perplexity=10 ** (-score / tokens.sizes),
         )
 
-    return map_texts(docs, text, perplexity, SCORES)
+    return map_texts(docs, text, perplexity, SCORES, 2 * BATCH_BYTES)
 
 
 class _Tokens:
