@@ -35,9 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by its ``token_ids``, ``n_tokens`` and the text ``decoded`` from them; null gives none."""
-    vocabulary = queries.word_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return bpe.decode(encoded, vocabulary)
+    encoded = bpe.encode_and_decode(docs, queries.word_vocabulary())
+    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
