@@ -13,7 +13,7 @@ from tillcast.models.seasonal import seasonal_intervals
 from tillcast.plans.tables import Tables
 
 ONE_ORIGIN = pytest.mark.xfail(
-    strict=True, reason="all stores share these six weeks' promotions, and the bands hold only 63% and 67% of them"
+    strict=True, reason="all stores share these six weeks' promotions, and the bands hold under 72% of their sales"
 )
 
 
