@@ -77,7 +77,9 @@ def judge_quality(
     identity = ["doc_id", "text_hash", "partition"]
     rows = docs.select(F.col(doc_id).alias("doc_id"), or_empty(text).alias("text"))
     rows = rows.withColumns({"text_hash": F.xxhash64("text"), "partition": F.spark_partition_id()})
-    sums = _each_word(_with_measures(rows)).groupBy(*identity, *MEASURES).agg(
+    sums = _each_word(_with_measures(rows)).groupBy(*identity).agg(
+        # As grouping keys, the measures would let a later filter sink into their loops and recompute them per word.
+        *[F.max(name).alias(name) for name in MEASURES],
         (F.sum(sum(terms)) / F.count("*") * (UNIT / len(terms))).alias("mean"),
         F.count_if(F.coalesce("position", F.lit(0)) == 0).cast("int").alias("copies"),
     )
