@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.windows import lag_features, store_rows
 from tillcast.jobs.common import Locations, Output
-from tillcast.operators.cleaning import clean_history, cleaning_audit, last_clean_date
+from tillcast.operators.cleaning import (
+    audit_counts,
+    clean_history,
+    clean_target,
+    count_reports,
+    has_store_day,
+    last_clean_date,
+)
 from tillcast.operators.features import feature_table, select_features
-from tillcast.operators.patterns import daily_series, monthly_profile, weekday_profile
+from tillcast.operators.patterns import daily_moments, daily_series, pool_months, pool_weekdays
 from tillcast.operators.periods import holdout_split, series_frame
 from tillcast.operators.profiling import preview, table_overview
 from tillcast.operators.stores import store_measures, with_store_measures
 from tillcast.settings import EXTENDED_LAGS, STORE_DAY
 from tillcast.sources.inputs import Layout, read_as_is, read_profiles, read_reports
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import checkpoint, materialize
 
 
 def run_inspection(spark: SparkSession, locations: Locations, folder: str) -> Output:
@@ -34,16 +41,19 @@ def run_inspection(spark: SparkSession, locations: Locations, folder: str) -> Ou
 
 
 def run_exploration(spark: SparkSession, history_path: str, folder: str, layout: Layout = Layout()) -> Output:
-    """Clean the history, and write what was removed, the daily series and the seasonal profiles."""
-    reports, output = read_reports(spark, history_path, layout), Output(folder)
-    history = materialize(clean_history(reports).select(*STORE_DAY, "sales"))
-    daily = holdout_split(daily_series(history), history.agg(F.max("trade_date")).first()[0])
+    """Clean the history, and write what was removed, the daily series and the seasonal profiles.
+
+    The reports are read once. The series and both profiles come from one small table with a row per date.
+    """
+    store_days, output = materialize(count_reports(read_reports(spark, history_path, layout))), Output(folder)
+    days = checkpoint(daily_moments(clean_target(store_days.where(has_store_day()))))
+    daily = holdout_split(daily_series(days), days.agg(F.max("trade_date")).first()[0])
 
-    output.report("cleaning_audit", cleaning_audit(reports), "outcome")
+    output.report("cleaning_audit", audit_counts(store_days), "outcome")
     daily = output.report("daily_sales", daily, "trade_date")
     output.report("training_series", series_frame(daily), "ds")
-    output.report("monthly_profile", monthly_profile(history), "month")
-    output.report("weekday_profile", weekday_profile(history), "dayofweek")
+    output.report("monthly_profile", pool_months(days), "month")
+    output.report("weekday_profile", pool_weekdays(days), "dayofweek")
     return output
 
 

@@ -61,18 +61,27 @@ def number_rows(history: DataFrame) -> DataFrame:
     return numbered.withColumn("series_position", in_store.cast("bigint"))
 
 
-def cleaning_audit(reports: DataFrame) -> DataFrame:
-    """Account for every raw row: how many rows and stores cleaning keeps, or removes for which reason."""
+def count_reports(reports: DataFrame) -> DataFrame:
+    """Each store-day's raw ``rows``, distinct ``reports`` and latest ``sales``; unknown stores and dates included."""
     distinct_reports = reports.groupBy("report_id", *STORE_DAY, "sales").count()
-    store_days = distinct_reports.groupBy(*STORE_DAY).agg(
+    return distinct_reports.groupBy(*STORE_DAY).agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("reports"),
         F.max_by("sales", "report_id").alias("sales"),
     )
+
+
+def cleaning_audit(reports: DataFrame) -> DataFrame:
+    """Account for every raw row: how many rows and stores cleaning keeps, or removes for which reason."""
+    return audit_counts(count_reports(reports))
+
+
+def audit_counts(store_days: DataFrame) -> DataFrame:
+    """The ``cleaning_audit`` of reports that ``count_reports`` has counted."""
     sales = F.col("sales")
     no_key = F.when(~has_store_day(), "no_key")
     latest = (
-        no_key.when(sales.isNull(), "missing_sales")
+        no_key.when(sales.isNull() | F.isnan(sales), "missing_sales")
         .when(sales < 0, "negative_sales")
         .when(sales == 0, "kept_zero")
         .otherwise("kept")
