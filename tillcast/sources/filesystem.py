@@ -42,24 +42,34 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def publish_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a small file. A stop may leave it cut short."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
+    stream = system.create(location)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
+
+
+def publish_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
+    write_bytes(spark, draft.toString(), json.dumps(content).encode())
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
 

@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillcast.sources import filesystem
@@ -10,18 +11,21 @@ from tillcast.sources import filesystem
 
 @dataclass(frozen=True)
 class Versions:
-    """The numbered JSON manifests under ``root``. Data that no manifest names is invisible."""
+    """The numbered JSON manifests under ``root``. Data that no manifest names is invisible.
+
+    A hint file holds the number of a recent manifest, so that finding the newest does not list them
+    all. It decides nothing: a hint that is behind is followed forward, and a useless one is ignored.
+    """
 
     spark: SparkSession
     root: str
 
     def latest(self) -> tuple[int, dict]:
         """Number and content of the newest manifest; 0 and an empty one before the first."""
-        name = filesystem.last_match(self.spark, f"{self.root}/manifests/*.json")
-        if name is None:
-            return 0, {}
-        number = int(name.removesuffix(".json"))
-        return number, filesystem.read_json(self.spark, self._manifest(number))
+        number = self._hinted() or self._listed()
+        while filesystem.exists(self.spark, self._manifest(number + 1)):
+            number += 1
+        return number, filesystem.read_json(self.spark, self._manifest(number)) if number else {}
 
     def new_folder(self, number: int) -> str:
         """An unused path below ``root`` for the data of version ``number``."""
@@ -30,6 +34,23 @@ class Versions:
     def publish(self, number: int, content: dict) -> None:
         """Make version ``number`` current. Fails if another writer has published it meanwhile."""
         filesystem.publish_json(self.spark, self._manifest(number), content)
+        filesystem.write_bytes(self.spark, self._hint, str(number).encode())
+
+    def _hinted(self) -> int:
+        try:
+            hint = filesystem.read_bytes(self.spark, self._hint)
+        except Py4JJavaError:
+            # It is missing, or a writer is just replacing it.
+            return 0
+        return int(hint) if hint.isdigit() and filesystem.exists(self.spark, self._manifest(int(hint))) else 0
+
+    def _listed(self) -> int:
+        name = filesystem.last_match(self.spark, f"{self.root}/manifests/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    @property
+    def _hint(self) -> str:
+        return f"{self.root}/manifests/_recent"
 
     def _manifest(self, number: int) -> str:
         return f"{self.root}/manifests/{number:010d}.json"
