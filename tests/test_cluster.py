@@ -6,19 +6,11 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, lose_executor
 from tillcast.models import arima, least_squares, neural, seasonal
 from tillcast.plans import evaluation, features, models, quality
 
 
-def lose_executor(spark) -> None:
-    """Forget every cached block and shuffle output, as Spark does when their executor dies."""
-    environment = spark._jsc.sc().env()
-    for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
-        environment.blockManager().removeRdd(rdd_id)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 @pytest.mark.parametrize(
     "query",
     [
