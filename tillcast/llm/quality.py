@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import or_empty, with_lookup, words
+from tillcast.llm.frames import let, or_empty, with_lookup, words
 from tillcast.sources.scratch import checkpoint
 
 BUCKET_BITS = 15
@@ -107,46 +107,46 @@ def _with_measures(rows: DataFrame) -> DataFrame:
 
     Each array is a column that is used twice, so that Spark computes it once and outside the loops.
     """
-    text, items, windows, ordered = F.col("text"), F.col("words"), F.col("windows"), F.col("ordered")
+    text, items, windows = F.col("text"), F.col("words"), F.col("windows")
 
     def window_hash(first: Column, at: Column) -> Column:
         """The last four windows are cut short, each to another length, so they never repeat."""
         return F.xxhash64(first, *[F.get(items, at + ahead) for ahead in range(1, WINDOW)])
 
-    twice = F.filter(ordered, lambda window, at: window == F.get(ordered, at + 1))
+    placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
     rows = (
         rows.withColumn("words", words(text))
         .withColumn("windows", F.transform(items, window_hash))
-        .withColumn("ordered", F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(windows)))
-        .withColumn("once", F.array_except(windows, twice))
-        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+        .withColumn("ordered", F.when(_repeats(windows) > 0, F.sort_array(placed)))
+        .withColumns({"starts": _repeated_starts(F.col("ordered")), "lines": F.split(text, "\n")})
     )
-    plain = text
-    for symbol in SYMBOLS:
-        plain = F.replace(plain, F.lit(symbol))
+    worded = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measures = [
         F.size(items),
         F.length(F.concat_ws("", items)),
-        F.octet_length(text) - F.octet_length(plain),
-        F.size("lines") - F.size(F.array_distinct("lines")),
-        F.when(F.col("once").isNull(), 0).otherwise(_covered_words(windows, F.col("once"))),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+        F.when(_repeats(F.col("lines")) > 0, let(worded, _repeats)).otherwise(0),
+        F.coalesce(_covered_words(F.col("starts")), F.lit(0)),
     ]
     return rows.withColumns({name: measure.cast("long") for name, measure in zip(MEASURES, measures)})
 
 
-def _covered_words(windows: Column, once: Column) -> Column:
-    """Walk along all windows beside those that occur once, which are in the same order.
+def _repeats(items: Column) -> Column:
+    """How many items equal an earlier one."""
+    return F.size(items) - F.size(F.array_distinct(items))
 
-    A repeated window adds one word, and one more for each single window since the last repeated one,
-    up to its own length.
-    """
 
-    def state(singles: Column, fresh: Column, covered: Column) -> Column:
-        return F.struct(singles.alias("singles"), fresh.alias("fresh"), covered.alias("covered"))
+def _repeated_starts(ordered: Column) -> Column:
+    """Where, in ascending order, the windows start that equal a neighbour when ``ordered`` by hash."""
+
+    def has_twin(entry: Column, at: Column) -> Column:
+        before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
+        return (entry["window"] == before) | (entry["window"] == after)
+
+    return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def step(so_far: Column, window: Column) -> Column:
-        singles, fresh, covered = so_far["singles"], so_far["fresh"], so_far["covered"]
-        repeated = state(singles, F.lit(1), covered + F.least(fresh, F.lit(WINDOW)))
-        return F.when(window == F.get(once, singles), state(singles + 1, fresh + 1, covered)).otherwise(repeated)
 
-    return F.aggregate(windows, state(F.lit(0), F.lit(WINDOW), F.lit(0)), step)["covered"]
+def _covered_words(starts: Column) -> Column:
+    """Each window adds the words up to the start of the next, and at most its own length."""
+    added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW)))
+    return F.aggregate(added, F.lit(0), lambda so_far, count: so_far + count)
