@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tests.datasets import TABLES
@@ -92,3 +93,15 @@ def lose_executor(spark) -> None:
     for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
         environment.blockManager().removeRdd(rdd_id)
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def metered(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a meter of how many of them have been read."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), rows_read

@@ -2,23 +2,17 @@
 
 import pytest
 
-from tests.support import assert_same_rows, clean_rows, frame, series, tuples
+from tests.support import assert_same_rows, clean_rows, frame, metered, series, tuples
 from tillcast.jobs import exploration
 from tillcast.operators import cleaning, patterns
 from tillcast.plans.tables import Tables
 
 
 def test_the_reports_are_read_once_and_give_the_plain_profiles(spark, sample_dir, tmp_path, monkeypatch):
-    reports, rows_read = Tables(spark, sample_dir).reports, spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    monkeypatch.setattr(exploration, "read_reports", lambda *_: reports.mapInArrow(counted, reports.schema))
+    reports, rows_read = metered(Tables(spark, sample_dir).reports)
+    monkeypatch.setattr(exploration, "read_reports", lambda *_: reports)
     written = exploration.run_exploration(spark, "unused", str(tmp_path)).reports
-    assert rows_read.value == reports.count()
+    assert rows_read.value == Tables(spark, sample_dir).reports.count()
 
     rows = clean_rows(sample_dir)
     weekdays = frame(written["weekday_profile"], "dayofweek")[["store_days", "avg_sales", "std_sales"]]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import KEY, assert_beats_weekday_means, clean_rows, frame, rmse, series
+from tests.support import KEY, assert_beats_weekday_means, clean_rows, frame, metered, rmse, series
 from tillcast.models import designs, trees
 from tillcast.plans import models
 from tillcast.plans.tables import Tables
@@ -95,6 +95,13 @@ def test_without_rows_trees_predict_zero_and_are_not_cut(design):
     assert replace(QUICK, trees=3, patience=1).fit(design.training, design.features, nothing).trees == 3
 
 
+def test_a_horizon_safe_fit_reads_history_once_for_all_averages_and_once_for_its_rows(spark, chain_dir):
+    tables = Tables(spark, chain_dir)
+    history, rows_read = metered(tables.history(*FLAGS))
+    designs.HorizonSafeDesign.build(history, tables.profiles, tables.last_date).fit(replace(QUICK, trees=1))
+    assert rows_read.value == 2 * tables.history().count()
+
+
 def test_zero_filled_lags_pull_the_forecast_down_and_never_see_the_holdout(spark, chain_dir, tampered_dir):
     def backtest(data_dir):
         tables = Tables(spark, data_dir)
