@@ -49,13 +49,17 @@ class Dice:
 
 @dataclass(frozen=True)
 class Kind:
-    """``normalise`` gives all spellings of an entity one value; ``write`` spells a surrogate like a mention."""
+    """``normalise`` gives all spellings of an entity one value; ``write`` spells a surrogate like a mention.
+
+    ``harmless`` tells the matches of ``pattern`` that only look like the kind.
+    """
 
     name: str
     pattern: str | None
     normalise: Callable[[Column], Column]
     invent: Callable[[Column, Dice], Column] | None
     write: Callable[[Column, Column], Column]
+    harmless: Callable[[Column], Column] | None = None
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
@@ -111,13 +115,22 @@ def _phone(value: Column, dice: Dice) -> Column:
     return _map_characters(value, change)
 
 
+def _luhn_sum(digits: Column) -> Column:
+    """A multiple of ten if the last digit is the right check digit."""
+    terms = F.transform(_characters(F.reverse(digits)), lambda digit, at: digit.cast("int") * (1 + at % 2))
+    return F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term % 10 + (term > 9).cast("int"))
+
+
+def _is_plain_number(mention: Column) -> Column:
+    """Digits with neither the grouping nor the check digit of a card, such as an order number."""
+    return F.when(mention.rlike(r"^\d+$"), _luhn_sum(mention) % 10 != 0).otherwise(False)
+
+
 def _card(value: Column, dice: Dice) -> Column:
     """The same network and length, with a valid Luhn digit."""
 
     def with_check_digit(body: Column) -> Column:
-        terms = F.transform(_characters(F.reverse(body)), lambda digit, at: digit.cast("int") * (2 - at % 2))
-        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term % 10 + (term > 9).cast("int"))
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+        return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
     account = _scramble(F.substring(value, 3, F.length(value) - 3), dice)
     return let(F.concat(F.substring(value, 1, 2), account), with_check_digit)
@@ -203,6 +216,7 @@ KINDS = [
         _alphanumerics,
         _card,
         _in_layout,
+        _is_plain_number,
     ),
     Kind("ssn", r"(?<![\w+-])\d{3}-\d{2}-\d{4}(?!\w|-\d)", _alphanumerics, _social_security, _in_layout),
     Kind(

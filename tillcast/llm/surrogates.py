@@ -29,10 +29,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
     Finds e-mail addresses, telephone, card, bank account and social security numbers, IP addresses,
     and names that start with a known given name or follow a title. The words of such a name are
-    also replaced where they stand alone in the same text. Check digits are not required of a
-    mention, as a mistyped number is still personal, but a surrogate's are valid.
+    also replaced where they stand alone in the same text. An unbroken run of digits is a card only if
+    its check digit fits. A number in a card's or account's layout needs none, as a mistyped one is
+    still personal. The check digits of a surrogate are always valid.
 
-    Texts without entities, null and empty ones included, stay as they are and are never shuffled.
+    Texts without entities, null and empty ones included, stay as they are. Only texts with
+    something that looks like an entity are shuffled.
     Values derived from ``key`` appear in query plans, so guard event logs like the key itself.
     """
     content = or_empty(text)
@@ -43,19 +45,23 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
     matches = F.posexplode(F.regexp_extract_all(content, F.col(pattern), 0)).alias("position", "mention")
     mentions = suspects.select(row, matches).withColumn("kind", _kind_of(F.col("mention")))
+    mentions = mentions.withColumn("kind", F.when(~_is_harmless(F.col("mention")), F.col("kind")))
     mentions = checkpoint(mentions.withColumn("value", _by_kind(lambda kind: kind.normalise(F.col("mention")))))
     entity = F.struct("kind", "value")
-    surrogates = assign_surrogates(mentions, key).select(entity.alias("key"), F.col("surrogate").alias("value"))
+    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
+    surrogates = surrogates.select(entity.alias("key"), F.col("surrogate").alias("value"))
 
-    written = _by_kind(lambda kind: kind.write(F.col("mention"), F.col("surrogate")))
+    harmless = F.when(F.col("kind").isNull(), F.col("mention"))
+    written = F.coalesce(_by_kind(lambda kind: kind.write(F.col("mention"), F.col("surrogate"))), harmless)
     edits = with_lookup(mentions, entity, surrogates, "surrogate")
     edits = edits.select(row, F.struct("position", "kind", written.alias("written")).alias("edit"))
     edits = edits.groupBy(row).agg(F.sort_array(F.collect_list("edit")).alias(found))
+    kinds = F.array_compact(F.col(found)["kind"])
     rewritten = suspects.join(edits, row).withColumns(
         {
             text: interleave(F.split(content, F.col(pattern)), F.col(found)["written"]),
-            "n_entities": F.size(found).cast("long"),
-            "entity_kinds": F.col(found)["kind"],
+            "n_entities": F.size(kinds).cast("long"),
+            "entity_kinds": kinds,
         }
     )
     nothing = {"n_entities": F.lit(0).cast("long"), "entity_kinds": F.array().cast("array<string>")}
@@ -110,6 +116,10 @@ def _kind_of(mention: Column) -> Column:
     return F.coalesce(*structured, given, F.lit(FAMILY_NAME))
 
 
+def _is_harmless(mention: Column) -> Column:
+    return _by_kind(lambda kind: kind.harmless(mention) if kind.harmless else F.lit(False))
+
+
 def _by_kind(expression: Callable[[Kind], Column | None]) -> Column:
     return F.coalesce(*[F.when(F.col("kind") == kind.name, expression(kind)) for kind in KINDS])
 
