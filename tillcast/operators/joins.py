@@ -1,14 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000
+FILTER_WORDS, FILTER_PROBES = 2**20, 3
 
 
 def lookup_join(
@@ -17,17 +19,43 @@ def lookup_join(
     keys: list[str],
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
+    sparse: bool = False,
 ) -> DataFrame:
     """Left or inner join of possibly skewed ``facts`` to a ``lookup`` with one row per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and the facts are not
-    shuffled at all; otherwise the join is split into hot and ordinary keys.
+    shuffled at all; otherwise the join is split into hot and ordinary keys. Pass ``sparse`` where
+    the facts are wide and most of them have no match, to keep those out of that shuffle.
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), keys, how)
-    return split_hot_join(facts, lookup, keys, how)
+    return (filtered_join if sparse else split_hot_join)(facts, lookup, keys, how)
+
+
+def filtered_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", words: int = FILTER_WORDS
+) -> DataFrame:
+    """Shuffle only the facts that pass a Bloom filter of the lookup's keys; the others cannot match.
+
+    The filter is broadcast as at most ``words`` rows of 64 bits. By default it stops nine in ten
+    absent keys for a lookup of ten million. A fuller one stops fewer, and the result stays the same.
+    """
+    if facts.select(keys).dtypes != lookup.select(keys).dtypes:
+        # Equal values of different types have different hashes.
+        return split_hot_join(facts, lookup, keys, how)
+    digest, word, bits = F.xxhash64(*keys), f"word_{uuid.uuid4().hex}", f"bits_{uuid.uuid4().hex}"
+    places = [F.shiftright(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(FILTER_PROBES)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    slot = F.shiftrightunsigned(digest, 32) % words
+    bloom = F.broadcast(checkpoint(lookup.groupBy(slot.alias(word)).agg(F.bit_or(mask).alias(bits))))
+    passes = (slot == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
+
+    joined = split_hot_join(facts.join(bloom, passes, "left_semi"), lookup, keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(facts.join(bloom, passes, "left_anti"), allowMissingColumns=True)
 
 
 def split_hot_join(
