@@ -47,15 +47,18 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
-def with_lookup(df: DataFrame, key: Column, lookup: DataFrame, name: str, how: str = "left") -> DataFrame:
+def with_lookup(
+    df: DataFrame, key: Column, lookup: DataFrame, name: str, how: str = "left", sparse: bool = False
+) -> DataFrame:
     """Add as column ``name`` the ``value`` that ``lookup`` has for each row's ``key``.
 
     ``lookup`` has the columns ``key`` and ``value`` and one row per key. It is broadcast only if it
-    measures small; otherwise hot keys are split off. Nulls inside a struct key match each other.
+    measures small; otherwise hot keys are split off, and with ``sparse`` so are most rows without a
+    match, which spares their texts the shuffle. Nulls inside a struct key match each other.
     """
     joint = private_name()
     lookup = lookup.select(F.col("key").alias(joint), F.col("value").alias(name))
-    return lookup_join(df.withColumn(joint, key), lookup, [joint], how, BROADCAST_BYTES).drop(joint)
+    return lookup_join(df.withColumn(joint, key), lookup, [joint], how, BROADCAST_BYTES, sparse).drop(joint)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -49,7 +49,8 @@ def fit_likelihood_ratio(
     """
     listed = trusted_ids.select(F.col(doc_id).alias("key"), F.lit(1).alias("value")).distinct()
     named = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    marked = with_lookup(named, F.col("id"), listed, "trusted").select("trusted", words("text").alias("words"))
+    marked = with_lookup(named, F.col("id"), listed, "trusted", sparse=True)
+    marked = marked.select("trusted", words("text").alias("words"))
     bucket = F.explode(F.array(*_buckets(2**bucket_bits))).alias("bucket")
     ngrams = _each_word(marked).where("word IS NOT NULL").select("trusted", bucket)
     counts = checkpoint(ngrams.groupBy("bucket").agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw")))

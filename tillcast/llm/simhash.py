@@ -91,11 +91,11 @@ def drop_near_duplicates(
     verdicts = checkpoint(verdicts.where("value != 1"))
 
     mark = private_name()
-    kept = with_lookup(docs, identity, verdicts, mark).where(F.col(mark).isNull()).drop(mark)
+    kept = with_lookup(docs, identity, verdicts, mark, sparse=True).where(F.col(mark).isNull()).drop(mark)
     tied = verdicts.where("value > 1")
     if not tied.count():
         return kept
-    repeated = with_lookup(docs, identity, tied, mark, "inner").withColumn(mark, identity)
+    repeated = with_lookup(docs, identity, tied, mark, "inner", sparse=True).withColumn(mark, identity)
     return kept.union(repeated.dropDuplicates([mark]).drop(mark))
 
 
