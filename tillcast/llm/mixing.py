@@ -96,7 +96,8 @@ def plan_mix(
 
     A budget is shared by ``weight``; a source without a positive one gets nothing, and repeated
     sources add up. A target stops at ``max_epochs`` times its source, and the excess is shared among
-    the others. Each source's taken words miss its target by at most half of one document.
+    the others. Each source's taken words miss its target by at most half of one document, where
+    rows with equal id and text count as one.
     """
     weights = weights.groupBy(_key().alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = inventory.sources.join(weights, _key() == F.col("key"), "left")
