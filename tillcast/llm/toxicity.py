@@ -77,7 +77,8 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
     known = checkpoint(toxic_ids.select(doc_id).distinct().join(docs.select(doc_id).distinct(), doc_id))
-    chosen = [(value,) for value in sample_values(known, F.col(doc_id), toxic_sample)]
+    # Spark would start a second pool of Python workers to convert a plain list.
+    chosen = pa.table({doc_id: sample_values(known, F.col(doc_id), toxic_sample)})
     confirmed = docs.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, known.schema)), doc_id, "left_semi")
     toxic = sample_values(checkpoint(confirmed.select(text)), F.col(text), toxic_sample)
     return fit_positive_unlabelled(toxic, sample_values(docs, F.col(text), unlabelled_sample), prior)
