@@ -1,5 +1,6 @@
 """The rules against their plain patterns, and learned formats on new values. All credentials are made up."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -11,6 +12,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows
 from tillcast.llm.automata import code_lengths, infer_automaton
+from tillcast.llm.queries import secret_spans
 from tillcast.llm.secret_scan import find_secrets, learn_formats, redact_secrets, rule_credentials
 
 HEX = "0123456789abcdef"
@@ -89,3 +91,17 @@ def test_rules_label_credentials_and_work_without_formats(spark):
     none = learn_formats(rule_credentials(docs.limit(0)), docs.limit(0))
     spans = itertools.chain(*(row["secrets"] for row in rows(find_secrets(docs, none))))
     assert [span["kind"] for span in spans] == ["assign"]
+
+
+def test_listed_spans_are_whole_matches_in_order_of_their_start(spark, tmp_path):
+    # These credentials are made up for the test.
+    listed = {
+        f'é😀 token = "{"ab12" * 6}"': "assign:3:36,hex:12:36",
+        f"API_KEY:AKIA{'Z' * 16}": "assign:0:28,access:8:28",
+        "passwd=short": "",
+        None: "",
+    }
+    documents(spark, list(listed)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(secret_spans(spark, str(tmp_path)))
+    for row, spans in zip(found, listed.values(), strict=True):
+        assert (row["spans"], row["base_sha256"]) == (spans, hashlib.sha256(spans.encode()).hexdigest())

@@ -32,10 +32,12 @@ TOKEN_BYTES = np.array([bool(re.fullmatch(rb"[A-Za-z0-9+/_-]", bytes([byte]))) f
 SHORTEST_TOKEN = 12
 LONGEST_EXAMPLE = 256
 ARBITRARY_BITS = 7
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "evidence": pa.float64()})
-SECRETS = "secrets array<struct<kind: string, start: long, end: long, evidence: double>>"
+SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "evidence": pa.float64(), "match_start": pa.int64()}
+)
+SECRETS = "secrets array<struct<kind: string, start: long, end: long, evidence: double, match_start: long>>"
 
-Span = tuple[str, int, int, float | None]
+Span = tuple[str, int, int, float | None, int]
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,10 @@ class SecretFormats:
         likely = np.flatnonzero(evidence >= self.min_evidence)
         owners = np.searchsorted(runs.offsets, chosen[likely], side="right") - 1
         starts, ends = (runs.code_points(side[chosen[likely]], owners).tolist() for side in (runs.starts, runs.ends))
-        known = {(owner, start, end) for owner, spans in enumerate(found) for _, start, end, _ in spans}
+        known = {(owner, start, end) for owner, spans in enumerate(found) for _, start, end, *_ in spans}
         for owner, start, end, bits in zip(owners.tolist(), starts, ends, evidence[likely].tolist()):
             if (owner, start, end) not in known:
-                found[owner].append((LEARNED, start, end, bits))
+                found[owner].append((LEARNED, start, end, bits, start))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
@@ -72,7 +74,7 @@ def rule_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def match_rules(texts: pa.Array) -> pa.StructArray:
         found = [
-            [(kind, content[start:end]) for kind, start, end, _ in spans]
+            [(kind, content[start:end]) for kind, start, end, *_ in spans]
             for spans, content in zip(_rule_spans(texts), texts.to_pylist())
         ]
         return records(found=pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))))
@@ -113,6 +115,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, text: str = "text") ->
     The fixed rules give the kinds ``assign`` (the assigned value), ``access`` and ``hex``, leftmost
     and without overlap within a kind. Learned formats add the kind ``format`` for runs of twelve or
     more token characters, with a letter among them, that no rule has reported. Null texts have none.
+    ``match_start`` is where the whole match begins: at the name of an assignment, otherwise at ``start``.
     """
 
     def scan_secrets(texts: pa.Array) -> pa.StructArray:
@@ -145,8 +148,8 @@ def _rule_spans(texts: pa.Array) -> list[list[Span]]:
     for kind, (pattern, shortest) in RULES.items():
         rule = re.compile(pattern, re.ASCII)
         for at in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
-            spans = (match.span(rule.groups) for match in rule.finditer(texts[at].as_py()))
-            found[at] += [(kind, start, end, None) for start, end in spans if end - start >= shortest]
+            spans = ((match.start(), *match.span(rule.groups)) for match in rule.finditer(texts[at].as_py()))
+            found[at] += [(kind, start, end, None, first) for first, start, end in spans if end - start >= shortest]
     return found
 
 
@@ -162,7 +165,7 @@ def _candidates(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
 
 def _redact(text: str, spans: list[Span], mask: str) -> str:
     parts, done = [], 0
-    for _, start, end, _ in sorted(spans, key=lambda span: span[1]):
+    for _, start, end, *_ in sorted(spans, key=lambda span: span[1]):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
