@@ -71,8 +71,10 @@ def _last_date(df: DataFrame) -> dt.date | None:
 def number_rows(history: DataFrame) -> DataFrame:
     """Add zero-based positions in date order: in the whole table, and within the store."""
     in_store = F.row_number().over(Window.partitionBy("store_id").orderBy("trade_date")) - 1
-    numbered = with_position(history, ["trade_date", "store_id"], "row_position")
-    return numbered.withColumn("series_position", in_store.cast("bigint"))
+    # Stores are numbered first, while their rows still lie together from cleaning.
+    numbered = history.withColumn("series_position", in_store.cast("bigint"))
+    columns = dict.fromkeys([*history.columns, "row_position", "series_position"])
+    return with_position(numbered, ["trade_date", "store_id"], "row_position").select(*columns)
 
 
 def count_reports(reports: DataFrame) -> DataFrame:
