@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models import arima, autoregression, designs, families, linear, multistep, neural, seasonal, trees
 from tillcast.operators.averages import StoreAverages
+from tillcast.operators.partitioning import materialize_by_store
 from tillcast.operators.patterns import daily_totals
 from tillcast.operators.periods import append_horizon, holdout_split, train_and_valid
 from tillcast.operators.stores import with_holidays
@@ -75,7 +76,7 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_training_averages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Training and validation rows, both with the store averages of the training period."""
     tables = Tables(spark, data_dir)
-    training, validation = train_and_valid(materialize(tables.history(*FLAGS)), tables.last_date)
+    training, validation = train_and_valid(materialize_by_store(tables.history(*FLAGS)), tables.last_date)
     averages = StoreAverages.fit(training)
     return averages.attach(training), averages.attach(validation)
 
