@@ -10,11 +10,12 @@ from tillcast.operators.cleaning import clean_history
 from tillcast.operators.features import align_features
 from tillcast.operators.joins import with_scalars
 from tillcast.operators.outlook import daily_forecast, forecast_totals, peak_weeks, weekly_summary
+from tillcast.operators.partitioning import materialize_by_store
 from tillcast.settings import STORE_DAY
 from tillcast.sources.csv_files import write_report
 from tillcast.sources.inputs import Layout, read_horizon, read_profiles, read_reports
 from tillcast.sources.result_tables import replace_result
-from tillcast.sources.scratch import checkpoint, materialize
+from tillcast.sources.scratch import checkpoint
 
 WEEKLY_MEASURES = ["total_sales", "avg_daily_sales", "min_daily", "max_daily"]
 
@@ -45,7 +46,7 @@ class ForecastInputs:
         reports = read_reports(spark, locations.history, locations.layout)
         history = clean_history(reports)
         columns = {*align_features(history, horizon).columns, *["report_id"] * with_report_ids}
-        history = materialize(history.select([name for name in history.columns if name in columns]))
+        history = materialize_by_store(history.select([name for name in history.columns if name in columns]))
         return cls(history, horizon, profiles, history.agg(F.max("trade_date")).first()[0])
 
 
