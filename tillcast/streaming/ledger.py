@@ -68,5 +68,6 @@ class LedgerView(Protocol):
 
 
 def _keep_latest(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    latest = latest_reports(reports.unionByName(stored.select(REPORT)))
+    candidates = reports.unionByName(stored.select(REPORT))
+    latest = latest_reports(candidates, candidates.count())
     return latest.withColumn("usable", F.coalesce(F.col("sales") >= 0, F.lit(False)))
