@@ -33,6 +33,7 @@ _INFERRED = {
     "timestamp": f"{ISO_DATE}({ISO_TIME}(Z|[+-][0-9:]+)?)?",
     "boolean": "(?i)true|false",
 }
+_BITS = {kind: 1 << place for place, kind in enumerate(_INFERRED)}
 
 
 def read_csv(
@@ -62,21 +63,29 @@ def infer_types(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Give each text column, but those to ``keep``, the narrowest type that fits all its values, in one pass."""
     columns = enumerate(df.dtypes)
     texts = {name: F.trim(df[index]) for index, (name, kind) in columns if kind == "string" and name not in keep}
+    fits = df.agg(*[F.bit_and(_fitting_types(text)) for text in texts.values()]).first() if texts else []
+    kinds = [next((kind for kind, bit in _BITS.items() if bit & (bits or 0)), None) for bits in fits]
+    return df.withColumns({name: text.try_cast(kind) for (name, text), kind in zip(texts.items(), kinds) if kind})
 
-    def narrowest(text: Column) -> Column:
-        def fits(kind: str, shape: str) -> Column:
-            return F.bool_and(F.when(text != "", text.rlike(f"^(?:{shape})$") & text.try_cast(kind).isNotNull()))
 
-        return F.coalesce(*[F.when(fits(kind, shape), kind) for kind, shape in _INFERRED.items()])
+def _fitting_types(text: Column) -> Column:
+    """The bits of the types that a value fits; null if it is blank.
 
-    kinds = df.agg(*map(narrowest, texts.values())).first() if texts else []
-    return df.withColumns({name: text.try_cast(kind) for (name, text), kind in zip(texts.items(), kinds) if kind})
+    A whole number is settled by one match. A cast that fails costs an exception, so it is spared those too.
+    """
+    fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    whole = F.when(fits_int, _BITS["int"]).otherwise(0) + _BITS["bigint"] + _BITS["double"]
+    tried = sum(
+        F.when(text.rlike(f"^(?:{shape})$") & text.try_cast(kind).isNotNull(), _BITS[kind]).otherwise(0)
+        for kind, shape in _INFERRED.items()
+    )
+    return F.when(text.rlike(r"\A[+-]?\d{1,18}\z"), whole).when(text != "", tried)
 
 
 def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     """The files in which a record spans lines, under True, and the others, under False."""
     lines = spark.read.text(path)
-    open_quote = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    open_quote = lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
     spanning = {urlparse(row[0]).path for row in open_quote.select("_metadata.file_path").distinct().collect()}
     if not spanning:
         return {False: [path]}
