@@ -6,9 +6,10 @@ from tillcast.functions.calendar import calendar_flags, calendar_labels, calenda
 from tillcast.functions.windows import lag_features, store_rows
 from tillcast.jobs.exploration import run_feature_table, run_training_rows
 from tillcast.operators import averages, features, periods, profiling, stores
+from tillcast.operators.partitioning import materialize_by_store
 from tillcast.plans.tables import DEFINITIONS_SQL, Tables
 from tillcast.settings import EXTENDED_LAGS, FLAGS, LAGS, ROLLING_WINDOWS, STORE_DAY
-from tillcast.sources.scratch import materialize, scratch_folder
+from tillcast.sources.scratch import scratch_folder
 
 _CALENDAR_PARTS_SQL = """
     year(trade_date)::INT AS year, month(trade_date)::INT AS month, day(trade_date)::INT AS day,
@@ -97,7 +98,8 @@ FROM described WHERE horizon_id IS NOT NULL
 def horizon_safe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table for training, validation and horizon, with store averages in place of lags."""
     tables = Tables(spark, data_dir)
-    rows = averages.horizon_safe_features(materialize(tables.history(*FLAGS)), tables.horizon, tables.last_date)
+    history = materialize_by_store(tables.history(*FLAGS))
+    rows = averages.horizon_safe_features(history, tables.horizon, tables.last_date)
     return rows.select("split", *STORE_DAY, "sales", *FLAGS, "store_weekday_avg", "store_month_avg")
 
 
