@@ -16,6 +16,7 @@ from tillcast.operators.cleaning import (
     last_clean_date,
 )
 from tillcast.operators.features import feature_table, select_features
+from tillcast.operators.partitioning import materialize_by_store
 from tillcast.operators.patterns import daily_moments, daily_series, pool_months, pool_weekdays
 from tillcast.operators.periods import holdout_split, series_frame
 from tillcast.operators.profiling import preview, table_overview
@@ -75,7 +76,8 @@ def run_training_rows(
 ) -> Output:
     """Store the rows that have every numeric column and all ten lags, and report how many that leaves."""
     reports, output = read_reports(spark, history_path, layout), Output(folder)
-    history = holdout_split(clean_history(reports), last_clean_date(reports))
+    numeric = clean_history(reports).select(*STORE_DAY, "sales", *select_features(reports, exclude=["store_id"]))
+    history = holdout_split(materialize_by_store(numeric), last_clean_date(reports))
     lags = lag_features(store_rows(), EXTENDED_LAGS)
     rows = with_store_measures(history.withColumns(lags), read_profiles(spark, stores_path, layout))
     features = [*select_features(rows, exclude=["store_id", *lags]), *lags]
