@@ -159,7 +159,7 @@ def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _from_origin(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date | None]:
     """Stored history with its flags, and the origin six weeks before its end."""
-    history = materialize(Tables(spark, data_dir).history(*FLAGS))
+    history = materialize_by_store(Tables(spark, data_dir).history(*FLAGS))
     return history, history.agg(F.date_sub(F.max("trade_date"), HORIZON_DAYS)).first()[0]
 
 
