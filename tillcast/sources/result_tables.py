@@ -89,6 +89,6 @@ def _publish(
     versions: Versions, number: int, rows: DataFrame, kept: list[str], partition_by: str | None = None
 ) -> DataFrame:
     folder = versions.new_folder(number)
-    rows.write.parquet(f"{versions.root}/{folder}", partitionBy=partition_by)
+    rows.write.parquet(f"{versions.root}/{folder}", partitionBy=partition_by, compression="zstd")
     versions.publish(number, table_manifest(rows.schema, [*kept, folder]))
     return read_result(versions.spark, versions.root)
