@@ -31,3 +31,11 @@ def test_validation_sales_do_not_influence_the_network(spark, chain_dir, tampere
 
 def test_odd_rows_get_finite_predictions(spark, odd_dir):
     assert np.isfinite(frame(neural_regression(spark, odd_dir)).predicted).all()
+
+
+def test_every_pass_hands_python_one_array_per_row(spark, chain_dir, monkeypatch):
+    kind, handed = type(spark.range(0)), []
+    plain = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda rows, *given: handed.append(rows.dtypes) or plain(rows, *given))
+    neural_regression(spark, chain_dir)
+    assert handed == [[("example", "array<double>")]] * neural.Training().passes
